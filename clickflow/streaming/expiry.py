@@ -1,0 +1,108 @@
+"""Running totals whose per-key state expires after an idle gap.
+
+Each (product, hour) key keeps its current generation in state: number,
+first and last message time, and counters.  An event more than the gap after
+the key's previous event closes the generation and starts the next one from
+zero; a gap of exactly the limit does not.  The clock is the message
+timestamp.  Events of a micro-batch are ordered by message time, then topic,
+partition and offset, before they are applied.
+
+This is the one operator that needs custom state, so it runs as
+``applyInPandasWithState``: each call sees one key's events of one batch as
+Arrow batches, and the vectorised numpy step below assigns generations.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from clickflow.functions import scores
+
+IDLE_GAP_MS = 120 * 60 * 1000
+
+OUTPUT_SCHEMA = (
+    "product string, timestamp_hour bigint, generation int, first_us bigint, last_us bigint, "
+    "events bigint, purchase_count bigint, add_to_cart_count bigint, page_view_count bigint"
+)
+STATE_SCHEMA = (
+    "generation int, first_us bigint, last_us bigint, events bigint, "
+    "purchase_count bigint, add_to_cart_count bigint, page_view_count bigint"
+)
+_COUNTERS = ["events", "purchase_count", "add_to_cart_count", "page_view_count"]
+
+
+def _generations(gap_us: int):
+    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset"], kind="mergesort")
+        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+        if state.exists:
+            gen0, first0, last0, *counts0 = state.get
+        else:
+            gen0, first0, last0, counts0 = 0, None, None, [0, 0, 0, 0]
+        prev = np.empty_like(ts)
+        prev[1:] = ts[:-1]
+        new = np.zeros(len(ts), dtype=bool)
+        new[1:] = (ts[1:] - prev[1:]) > gap_us
+        new[0] = last0 is None or (ts[0] - last0) > gap_us
+        gen = gen0 + np.cumsum(new)
+        flags = pd.DataFrame({
+            "generation": gen,
+            "ts_us": ts,
+            "events": 1,
+            "purchase_count": (pdf["action"].to_numpy() == scores.PURCHASE).astype(np.int64),
+            "add_to_cart_count": (pdf["action"].to_numpy() == scores.ADD_TO_CART).astype(np.int64),
+            "page_view_count": (pdf["action"].to_numpy() == scores.PAGE_VIEW).astype(np.int64),
+        })
+        per_gen = flags.groupby("generation", sort=True).agg(
+            first_us=("ts_us", "min"), last_us=("ts_us", "max"), events=("events", "sum"),
+            purchase_count=("purchase_count", "sum"), add_to_cart_count=("add_to_cart_count", "sum"),
+            page_view_count=("page_view_count", "sum"),
+        ).reset_index()
+        if not new[0]:
+            # The batch continues the generation held in state.
+            i = per_gen.index[per_gen["generation"] == gen0][0]
+            per_gen.loc[i, "first_us"] = min(first0, per_gen.loc[i, "first_us"])
+            per_gen.loc[i, "last_us"] = max(last0, per_gen.loc[i, "last_us"])
+            for c, v in zip(_COUNTERS, counts0):
+                per_gen.loc[i, c] = per_gen.loc[i, c] + v
+        last = per_gen.iloc[-1]
+        state.update((int(last["generation"]), int(last["first_us"]), int(last["last_us"]),
+                      *[int(last[c]) for c in _COUNTERS]))
+        per_gen.insert(0, "timestamp_hour", key[1])
+        per_gen.insert(0, "product", key[0])
+        per_gen["generation"] = per_gen["generation"].astype(np.int32)
+        yield per_gen[["product", "timestamp_hour", "generation", "first_us", "last_us", *_COUNTERS]]
+
+    return advance
+
+
+def idle_expiry(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """Generation rows per key, emitted (updated) after every micro-batch
+    for each generation the batch touched."""
+    prepared = events.select(
+        "product", "timestamp_hour", "action", "topic", "partition", "offset",
+        F.unix_micros(F.col("timestamp")).alias("ts_us"),
+    )
+    return prepared.groupBy("product", "timestamp_hour").applyInPandasWithState(
+        _generations(gap_ms * 1000), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def finalize(generations: DataFrame, newest_us, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """Generation rows with timestamps restored and the ``expired`` flag: the
+    last event plus the gap lies before ``newest_us``, the newest message time
+    of all events (a column, typically a scalar subquery)."""
+    return generations.select(
+        "product", "timestamp_hour", "generation",
+        F.timestamp_micros("first_us").alias("first_seen"),
+        F.timestamp_micros("last_us").alias("last_seen"),
+        "events", "purchase_count", "add_to_cart_count", "page_view_count",
+        F.coalesce((F.col("last_us") + F.lit(gap_ms * 1000)) < newest_us, F.lit(False)).alias("expired"),
+    )

@@ -125,7 +125,7 @@ def microbatch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     runner.run(message_stream(spark, tables_dir).writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
     deltas = spark.read.parquet(f"{root}/deltas")
-    return deltas.select("batch_id", *schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
+    return deltas.select(F.col("batch_id").cast("bigint"), *schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
 
 
 def under_exposed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,3 +122,17 @@ FROM weblog_archive GROUP BY product, timestamp_hour
 VIEW_SINK_PARTITIONED_SQL = _ACTIVITY_SQL
 VIEW_SINK_APPEND_SQL = _ACTIVITY_SQL
 SQL_ON_FILES_SQL = "SELECT * FROM (" + _ACTIVITY_SQL + ") WHERE page_view_count > 2"
+
+TEXT_STREAM_SOURCE_SQL = "SELECT file_name, modified_at, line_number, line FROM log_lines"
+
+FILE_SPEED_LAYER_SQL = r"""
+SELECT product, timestamp_hour,
+       count(*) FILTER (WHERE action = 'purchase')::BIGINT AS purchase_count,
+       count(*) FILTER (WHERE action = 'add_to_cart')::BIGINT AS add_to_cart_count,
+       count(*) FILTER (WHERE action = 'page_view')::BIGINT AS page_view_count
+FROM (SELECT f[3] AS action, f[7] AS product,
+             TRY_CAST(f[1] AS BIGINT) - TRY_CAST(f[1] AS BIGINT) % 3600000 AS timestamp_hour
+      FROM (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM log_lines)
+      WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
+GROUP BY product, timestamp_hour
+"""

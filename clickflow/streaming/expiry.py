@@ -34,51 +34,48 @@ STATE_SCHEMA = (
     "generation int, first_us bigint, last_us bigint, events bigint, "
     "purchase_count bigint, add_to_cart_count bigint, page_view_count bigint"
 )
-_COUNTERS = ["events", "purchase_count", "add_to_cart_count", "page_view_count"]
 
 
 def _generations(gap_us: int):
     def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset"], kind="mergesort")
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(),
+                            pdf["topic"].to_numpy(), pdf["ts_us"].to_numpy()))
+        ts = pdf["ts_us"].to_numpy(dtype=np.int64)[order]
+        action = pdf["action"].to_numpy()[order]
         if state.exists:
             gen0, first0, last0, *counts0 = state.get
         else:
             gen0, first0, last0, counts0 = 0, None, None, [0, 0, 0, 0]
-        prev = np.empty_like(ts)
-        prev[1:] = ts[:-1]
-        new = np.zeros(len(ts), dtype=bool)
-        new[1:] = (ts[1:] - prev[1:]) > gap_us
+        new = np.empty(len(ts), dtype=bool)
+        new[1:] = np.diff(ts) > gap_us
         new[0] = last0 is None or (ts[0] - last0) > gap_us
-        gen = gen0 + np.cumsum(new)
-        flags = pd.DataFrame({
-            "generation": gen,
-            "ts_us": ts,
-            "events": 1,
-            "purchase_count": (pdf["action"].to_numpy() == scores.PURCHASE).astype(np.int64),
-            "add_to_cart_count": (pdf["action"].to_numpy() == scores.ADD_TO_CART).astype(np.int64),
-            "page_view_count": (pdf["action"].to_numpy() == scores.PAGE_VIEW).astype(np.int64),
-        })
-        per_gen = flags.groupby("generation", sort=True).agg(
-            first_us=("ts_us", "min"), last_us=("ts_us", "max"), events=("events", "sum"),
-            purchase_count=("purchase_count", "sum"), add_to_cart_count=("add_to_cart_count", "sum"),
-            page_view_count=("page_view_count", "sum"),
-        ).reset_index()
+        starts = np.flatnonzero(new)
+        if not new[0]:
+            starts = np.concatenate(([0], starts))
+        ends = np.append(starts[1:], len(ts))
+        flags = np.stack([
+            np.ones(len(ts), dtype=np.int64),
+            (action == scores.PURCHASE).astype(np.int64),
+            (action == scores.ADD_TO_CART).astype(np.int64),
+            (action == scores.PAGE_VIEW).astype(np.int64),
+        ])
+        sums = np.add.reduceat(flags, starts, axis=1)
+        gens = gen0 + np.arange(len(starts)) + (1 if new[0] else 0)
+        first = ts[starts].copy()
+        last = ts[ends - 1].copy()
         if not new[0]:
             # The batch continues the generation held in state.
-            i = per_gen.index[per_gen["generation"] == gen0][0]
-            per_gen.loc[i, "first_us"] = min(first0, per_gen.loc[i, "first_us"])
-            per_gen.loc[i, "last_us"] = max(last0, per_gen.loc[i, "last_us"])
-            for c, v in zip(_COUNTERS, counts0):
-                per_gen.loc[i, c] = per_gen.loc[i, c] + v
-        last = per_gen.iloc[-1]
-        state.update((int(last["generation"]), int(last["first_us"]), int(last["last_us"]),
-                      *[int(last[c]) for c in _COUNTERS]))
-        per_gen.insert(0, "timestamp_hour", key[1])
-        per_gen.insert(0, "product", key[0])
-        per_gen["generation"] = per_gen["generation"].astype(np.int32)
-        yield per_gen[["product", "timestamp_hour", "generation", "first_us", "last_us", *_COUNTERS]]
+            first[0] = min(first0, first[0])
+            last[0] = max(last0, last[0])
+            sums[:, 0] += np.asarray(counts0, dtype=np.int64)
+        state.update((int(gens[-1]), int(first[-1]), int(last[-1]), *[int(v) for v in sums[:, -1]]))
+        yield pd.DataFrame({
+            "product": key[0], "timestamp_hour": key[1], "generation": gens.astype(np.int32),
+            "first_us": first, "last_us": last, "events": sums[0], "purchase_count": sums[1],
+            "add_to_cart_count": sums[2], "page_view_count": sums[3],
+        })
 
     return advance
 

@@ -26,6 +26,12 @@ def epoch_ms_to_utc_date(ts_ms: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def epoch_ms_to_text(ts_ms: Column) -> Column:
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` text in the session zone
+    (whole seconds, like ``from_unixtime``)."""
+    return F.from_unixtime(F.call_function("div", ts_ms, F.lit(1000)))
+
+
 def shift_months(date: Column, months: int = 1) -> Column:
     """Calendar months added to a date; a day past the target month's end
     becomes that month's last day."""

@@ -74,3 +74,15 @@ def provenance_map(topic: Column, partition: Column, from_offset: Column, until_
         F.lit("fromOffset"), from_offset.cast("string"),
         F.lit("untilOffset"), until_offset.cast("string"),
     )
+
+
+def flatten_provenance(df, map_col: str = "inputProps"):
+    """Promote the provenance map's entries to named columns and drop the map."""
+    m = F.col(map_col)
+    return df.select(
+        *[c for c in df.columns if c != map_col],
+        F.try_element_at(m, F.lit("topic")).alias("topic"),
+        F.try_element_at(m, F.lit("kafkaPartition")).cast("int").alias("partition"),
+        F.try_element_at(m, F.lit("fromOffset")).alias("FromOffset"),
+        F.try_element_at(m, F.lit("untilOffset")).alias("UntilOffset"),
+    )

@@ -19,7 +19,6 @@ def _field_columns(fields: Column, order: tuple[str, ...]) -> list[Column]:
     named = {name: F.get(fields, i) for i, name in enumerate(order) if name != "ts"}
     return [
         ts_ms.alias("ts_ms"),
-        weblog.hour_bucket(ts_ms).alias("timestamp_hour"),
         named["referrer"].alias("referrer"),
         named["action"].alias("action"),
         named["prevPage"].alias("prevPage"),
@@ -35,14 +34,26 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
 
     ``keep`` lists input columns carried through (such as topic, partition and
     offset).  ``order`` selects the field order: the producer's (visitor is
-    field 4, page field 5) or the legacy swapped reading."""
+    field 4, page field 5) or the legacy swapped reading.
+
+    Each line becomes zero or one event through an ``explode`` of an optional
+    one-element array.  Unlike a filter, the generator is not pushed below
+    the split, so every line is split exactly once."""
     keep = keep or []
     line = F.col(line_col)
     if strip_terminator:
         line = weblog.strip_line_terminator(line)
     split = df.select(*keep, weblog.split_fields(line).alias("_fields"))
-    well_formed = (F.size("_fields") == 7) & weblog.to_long(F.get(F.col("_fields"), 0)).isNotNull()
-    return split.where(well_formed).select(*keep, *_field_columns(F.col("_fields"), order))
+    fields = F.col("_fields")
+    event = F.struct(*_field_columns(fields, order))
+    well_formed = (F.size(fields) == 7) & weblog.to_long(F.get(fields, 0)).isNotNull()
+    exploded = split.select(*keep, F.explode(F.when(well_formed, F.array(event))).alias("_e"))
+    return exploded.select(
+        *keep,
+        F.col("_e.ts_ms").alias("ts_ms"),
+        weblog.hour_bucket(F.col("_e.ts_ms")).alias("timestamp_hour"),
+        *[F.col(f"_e.{c}").alias(c) for c in ["referrer", "action", "prevPage", "page", "visitor", "product"]],
+    )
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -68,21 +79,20 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     """The messages that ``parse_messages`` drops, with their decoded text.
 
     Together with the parsed events this partitions the input: every message
-    is in exactly one of the two results."""
-    line = F.col("_raw_line")
-    fields = weblog.split_fields(weblog.strip_line_terminator(line))
+    is in exactly one of the two results.  As in parsing, each message is
+    split once and kept or dropped by a zero-or-one-row ``explode``."""
+    value = F.col("value")
+    split = messages.select(
+        "topic", "partition", "offset", value,
+        weblog.split_fields(weblog.strip_line_terminator(value.cast("string"))).alias("_fields"),
+    )
+    fields = F.col("_fields")
     well_formed = (
-        F.col("value").isNotNull()
-        & weblog.is_utf8(F.col("value"))
-        & (F.size(fields) == 7)
+        value.isNotNull() & weblog.is_utf8(value) & (F.size(fields) == 7)
         & weblog.to_long(F.get(fields, 0)).isNotNull()
     )
-    with_line = messages.select(
-        "topic", "partition", "offset", "value", F.col("value").cast("string").alias("_raw_line")
-    )
-    return with_line.where(~F.coalesce(well_formed, F.lit(False))).select(
-        "topic", "partition", "offset", weblog.decode_utf8(F.col("value")).alias("line")
-    )
+    dropped = F.when(~F.coalesce(well_formed, F.lit(False)), F.array(weblog.decode_utf8(value)))
+    return split.select("topic", "partition", "offset", F.explode(dropped).alias("line"))
 
 
 def decode_messages(messages: DataFrame, columns: list[str]) -> DataFrame:

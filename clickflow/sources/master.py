@@ -19,7 +19,7 @@ def read_list_file(spark: SparkSession, path: str) -> DataFrame:
 
     The file is read whole so lines keep their 1-based numbers; master lists
     are small dimension files, a few hundred lines."""
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     parts = F.split(F.col("value"), "\n", -1)
     # A final newline ends the last line rather than starting an empty one.
     lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)

@@ -64,6 +64,7 @@ def test_master_list_file_keeps_lines(spark):
     folder = workspace.new_folder(spark, "list-file")
     # Made-up master list lines for the test: a quoted comma, a duplicate and an empty line.
     text = ['"Acme, Inc.",Tea', "Zed,Café", "Zed,Café", ""]
-    spark.createDataFrame([("\n".join(text) + "\n",)], "value string").coalesce(1).write.text(folder)
+    # The text writer ends the file with a newline after the last (empty) line.
+    spark.createDataFrame([("\n".join(text),)], "value string").coalesce(1).write.text(folder)
     got = [(r.line_no, r.line) for r in master.read_list_file(spark, folder).orderBy("line_no").collect()]
     assert got == [(i + 1, t) for i, t in enumerate(text)]

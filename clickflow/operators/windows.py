@@ -69,38 +69,54 @@ def sliding_latest(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int
     )
 
 
-def idle_generations(events: DataFrame, gap_ms: int = IDLE_GAP_MS, clock: str = "timestamp") -> DataFrame:
-    """Split each (product, hour)'s events into generations separated by idle
-    gaps of more than ``gap_ms`` on the ``clock`` timestamp column.
-
-    A gap of exactly ``gap_ms`` stays in the same generation.  Events are
-    first summarised per key and ``gap_ms``-wide clock bucket: no two
-    consecutive events inside one bucket can be more than ``gap_ms`` apart,
-    so generations only break between buckets, and the ordered window runs
-    over at most one row per bucket and key.  ``expired`` is true when a
-    generation's last event plus the gap lies before the newest event of all.
-    """
+def gap_bucket_summaries(events: DataFrame, gap_ms: int = IDLE_GAP_MS, clock: str = "timestamp") -> DataFrame:
+    """Per (product, hour) and ``gap_ms``-wide bucket of the ``clock``
+    timestamp: first and last clock value, event count and exact-action
+    counts.  An ordinary aggregate, so it also runs as a streaming aggregate
+    whose state is one row per key and bucket."""
     gap_us = gap_ms * 1000
     micros = F.unix_micros(F.col(clock))
     bucket = F.call_function("div", micros - F.pmod(micros, F.lit(gap_us)), F.lit(gap_us))
-    buckets = events.groupBy("product", "timestamp_hour", bucket.alias("_bucket")).agg(
-        F.min(clock).alias("_first"), F.max(clock).alias("_last"), F.count(F.lit(1)).alias("_events"),
+    return events.groupBy("product", "timestamp_hour", bucket.alias("gap_bucket")).agg(
+        F.min(clock).alias("first_seen"), F.max(clock).alias("last_seen"), F.count(F.lit(1)).alias("events"),
         *scores.action_counts(),
     )
-    ordered = Window.partitionBy("product", "timestamp_hour").orderBy("_bucket")
-    prev_last = F.lag("_last").over(ordered)
-    starts_new = prev_last.isNull() | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > F.lit(gap_us))
-    numbered = buckets.withColumn("_new", starts_new.cast("int")).withColumn(
+
+
+def generations_from_summaries(summaries: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """Generations of each (product, hour) from its bucket summaries.
+
+    No two consecutive events inside one ``gap_ms``-wide bucket can be more
+    than ``gap_ms`` apart, so a generation can only end between buckets: a
+    bucket starts a new generation when its first event is more than
+    ``gap_ms`` after the previous bucket's last.  The ordered window runs
+    over at most one row per bucket and key.  ``expired`` is true when a
+    generation's last event plus the gap lies before the newest event of all.
+    """
+    gap_us = gap_ms * 1000
+    ordered = Window.partitionBy("product", "timestamp_hour").orderBy("gap_bucket")
+    prev_last = F.lag("last_seen").over(ordered)
+    starts_new = prev_last.isNull() | ((F.unix_micros(F.col("first_seen")) - F.unix_micros(prev_last)) > F.lit(gap_us))
+    numbered = summaries.withColumn("_new", starts_new.cast("int")).withColumn(
         "generation", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     )
     gens = numbered.groupBy("product", "timestamp_hour", "generation").agg(
-        F.min("_first").alias("first_seen"),
-        F.max("_last").alias("last_seen"),
-        F.sum("_events").cast("bigint").alias("events"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("events").cast("bigint").alias("events"),
         F.sum("purchase_count").cast("bigint").alias("purchase_count"),
         F.sum("add_to_cart_count").cast("bigint").alias("add_to_cart_count"),
         F.sum("page_view_count").cast("bigint").alias("page_view_count"),
     )
-    newest = events.select(F.max(clock)).scalar()
+    newest = summaries.select(F.max("last_seen")).scalar()
     expired = (F.unix_micros(F.col("last_seen")) + F.lit(gap_us)) < F.unix_micros(newest)
     return gens.withColumn("expired", F.coalesce(expired, F.lit(False)))
+
+
+def idle_generations(events: DataFrame, gap_ms: int = IDLE_GAP_MS, clock: str = "timestamp") -> DataFrame:
+    """Split each (product, hour)'s events into generations separated by idle
+    gaps of more than ``gap_ms`` on the ``clock`` timestamp column; a gap of
+    exactly ``gap_ms`` stays in the same generation.  Events are summarised
+    per gap-wide bucket first, so a hot key never becomes one large group."""
+    summaries = gap_bucket_summaries(events, gap_ms, clock)
+    return generations_from_summaries(summaries, gap_ms)

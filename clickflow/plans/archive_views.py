@@ -7,9 +7,10 @@ over all stored rows; repeated rows count again unless a view de-duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow import tables
-from clickflow.functions import timefuncs
+from clickflow.functions import scores, timefuncs
 from clickflow.operators import activity, filters, ranking
 from clickflow.sources import archive as archive_source
 
@@ -89,6 +90,28 @@ def preview_sink(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
     return _archive(spark, tables_dir).limit(n)
 
 
+def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive events whose product is not exactly a line of the product
+    master list, counted per product and hour: master-data drift.
+
+    An anti join on the master list; the planner broadcasts the list when its
+    statistics show it is small and falls back to a shuffle join otherwise."""
+    products = tables.load(spark, tables_dir, "product_list").select(F.col("line").alias("product")).distinct()
+    orphans = _archive(spark, tables_dir).join(products, on="product", how="left_anti")
+    return orphans.groupBy("product", "timestamp_hour").agg(F.count(F.lit(1)).alias("events"))
+
+
+def referrer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact-action counts per referrer and hour, with ``known`` telling
+    whether the referrer is a line of the referrer master list."""
+    referrers = tables.load(spark, tables_dir, "referrer_list").select(
+        F.col("line").alias("referrer"), F.lit(True).alias("known")).distinct()
+    counts = _archive(spark, tables_dir).groupBy("referrer", "timestamp_hour").agg(*scores.action_counts())
+    joined = counts.join(referrers, on="referrer", how="left")
+    return joined.select("referrer", "timestamp_hour", *[c for c in counts.columns if c.endswith("_count")],
+                         F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+
+
 # Reference SQL (DuckDB, over the input tables registered as views by name)
 # stating what each view returns; the tests compare the jobs with it.
 
@@ -148,3 +171,19 @@ SELECT timestamp_hour, referrer, action, prevPage, page, visitor, product, topic
        CASE WHEN regexp_full_match(UntilOffset, '[+-]?[0-9]+') THEN TRY_CAST(UntilOffset AS BIGINT) END AS UntilOffset
 FROM weblog_archive
 """
+
+UNKNOWN_PRODUCTS_SQL = """
+SELECT product, timestamp_hour, count(*)::BIGINT AS events
+FROM weblog_archive a
+WHERE NOT EXISTS (SELECT 1 FROM product_list p WHERE p.line = a.product)
+GROUP BY product, timestamp_hour
+"""
+
+REFERRER_ACTIVITY_SQL = """
+SELECT referrer, timestamp_hour,
+       count(*) FILTER (WHERE action = 'purchase')::BIGINT AS purchase_count,
+       count(*) FILTER (WHERE action = 'add_to_cart')::BIGINT AS add_to_cart_count,
+       count(*) FILTER (WHERE action = 'page_view')::BIGINT AS page_view_count,
+       referrer IN (SELECT line FROM referrer_list) AS known
+FROM weblog_archive GROUP BY referrer, timestamp_hour
+"""

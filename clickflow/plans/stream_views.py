@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import schemas, tables, workspace
-from clickflow.operators import activity, parse
+from clickflow.operators import activity, parse, windows
 from clickflow.sinks import archive as archive_sink
 from clickflow.sinks import keyed
 from clickflow.sources import archive as archive_source
 from clickflow.sources import topic
-from clickflow.streaming import expiry, runner, speed_layer, totals
+from clickflow.streaming import runner, speed_layer, totals
 
 
 def _messages_path(tables_dir: str) -> str:
@@ -182,14 +182,19 @@ def stream_approx_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idle_state_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals per key and generation, a key's state expiring after
-    120 idle minutes of message time."""
+    """Running totals per key and generation, a key's count restarting after
+    120 idle minutes of message time.
+
+    The stream keeps, per (product, hour) and two-hour bucket of message time,
+    the first and last message time and the counters (a native streaming
+    aggregate, upserted after every batch); generations and the expiry flag
+    are derived from those summaries, which is exact whatever order the
+    events arrive in."""
     events = _events(spark, tables_dir, keep=["topic", "partition", "offset", "timestamp"])
-    gens = expiry.idle_expiry(events)
-    table = _run_into_table(spark, gens, "idle-expiry", key=["product", "timestamp_hour", "generation"])
-    current = table.current()
-    newest = current.select(F.max("last_us")).scalar()
-    return expiry.finalize(current, newest)
+    summaries = windows.gap_bucket_summaries(events)
+    table = _run_into_table(spark, summaries, "idle-expiry", key=["product", "timestamp_hour", "gap_bucket"])
+    current = table.current().drop("run_id", "batch_id")
+    return windows.generations_from_summaries(current)
 
 
 def speed_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

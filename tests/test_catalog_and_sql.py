@@ -68,3 +68,21 @@ def test_master_list_file_keeps_lines(spark):
     spark.createDataFrame([("\n".join(text),)], "value string").coalesce(1).write.text(folder)
     got = [(r.line_no, r.line) for r in master.read_list_file(spark, folder).orderBy("line_no").collect()]
     assert got == [(i + 1, t) for i, t in enumerate(text)]
+
+
+def test_unknown_products_compare_exactly(spark):
+    from clickflow import schemas
+    from clickflow.plans import archive_views
+
+    folder = workspace.new_folder(spark, "tables")
+    # Made-up master list and events for the test: case and trailing-space variants are unknown.
+    spark.createDataFrame([(1, "Acme,Tea"), (2, "Acme,Tea")], schemas.MASTER_LIST_SCHEMA).write.parquet(
+        f"{folder}/product_list.parquet")
+    spark.createDataFrame([(1, "Direct")], schemas.MASTER_LIST_SCHEMA).write.parquet(f"{folder}/referrer_list.parquet")
+    events = [(H0, "Direct", "page_view", "", "p", "v", prod, "weblogs-text", 0, "0", "1")
+              for prod in ["Acme,Tea", "acme,tea", "Acme,Tea ", "Acme,Tea"]]
+    spark.createDataFrame(events, schemas.LEGACY_ARCHIVE_SCHEMA).write.parquet(f"{folder}/weblog_archive.parquet")
+    got = {r.product: r.events for r in archive_views.unknown_products(spark, folder).collect()}
+    assert got == {"acme,tea": 1, "Acme,Tea ": 1}
+    known = {r.referrer: (r.page_view_count, r.known) for r in archive_views.referrer_activity(spark, folder).collect()}
+    assert known == {"Direct": (4, True)}

@@ -100,3 +100,17 @@ def test_streaming_expiry_equals_batch_generations(spark, small_tables):
                                  keep=["topic", "partition", "offset", "timestamp"])
     expected = windows.idle_generations(batch).select(*got.columns)
     assert rows(got) == rows(expected)
+
+
+def test_streamed_gap_summaries_give_exact_generations_out_of_order(spark, small_tables):
+    folder = _split_topic(spark, small_tables, 3)
+    root = workspace.new_folder(spark, "gap-summaries")
+    events = parse.parse_messages(_stream(spark, folder), keep=["topic", "partition", "offset", "timestamp"])
+    summaries = windows.gap_bucket_summaries(events)
+    table = keyed.KeyedTable(spark, f"{root}/t", ["product", "timestamp_hour", "gap_bucket"], summaries.schema)
+    q = runner.finish(totals.start_totals(summaries, table, f"{root}/ck"))
+    assert q.lastProgress["batchId"] >= 2
+    got = windows.generations_from_summaries(table.current().drop("run_id", "batch_id"))
+    batch = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"),
+                                 keep=["topic", "partition", "offset", "timestamp"])
+    assert rows(got) == rows(windows.idle_generations(batch).select(*got.columns))

@@ -121,15 +121,15 @@ def batch_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact each serving table's history to its current rows at a new
-    location and read the compacted tables back."""
+    """Compact each serving table's accumulated writes into its current rows,
+    written as the base of a new table location, and read them back there."""
     history = _history(spark, tables_dir)
-    staged = workspace.new_folder(spark, "serving-history")
-    targets = [schemas.STREAM_ACTIVITY, schemas.BATCH_ACTIVITY, schemas.BATCH_VISITORS]
-    _replay_into(spark, history, staged, targets)
     compacted = workspace.new_folder(spark, "serving-compacted")
+    targets = [schemas.STREAM_ACTIVITY, schemas.BATCH_ACTIVITY, schemas.BATCH_VISITORS]
     for target in targets:
-        keyed.serving_table(spark, staged, target, _target_schema(target)).compact_to(f"{compacted}/{target}")
+        table = keyed.serving_table(spark, compacted, target, _target_schema(target))
+        rows = history.where(F.col("target") == F.lit(target))
+        table.write_base(serving.current_rows(rows, schemas.SERVING_KEY, table.values))
     return _read_tables(spark, compacted, targets)
 
 

@@ -37,8 +37,9 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str | None =
 def create_serving_tables(spark: SparkSession, namespace: str, location: str) -> dict[str, str]:
     """Declare the three serving tables and the smoke table under ``location``.
 
-    Each table is partitioned by (run_id, batch_id); its key and clustering
-    order are recorded in ``TBLPROPERTIES``.  Returns table name to path."""
+    Each table's location is the ``versions`` area of a keyed table,
+    partitioned by (run_id, batch_id); its key and clustering order are
+    recorded in ``TBLPROPERTIES``.  Returns table name to keyed-table path."""
     paths = {}
     for name, columns in {**_SERVING_DDL, _SMOKE_TABLE: "word STRING, count INT"}.items():
         path = f"{location.rstrip('/')}/{name}"
@@ -47,7 +48,7 @@ def create_serving_tables(spark: SparkSession, namespace: str, location: str) ->
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_ident(namespace)}.{_ident(name)} "
             f"({columns}, run_id BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (run_id, batch_id) "
-            f"LOCATION '{path}' TBLPROPERTIES ('primary_key' = '{key}'{order})"
+            f"LOCATION '{path}/versions' TBLPROPERTIES ('primary_key' = '{key}'{order})"
         )
         paths[name] = path
     return paths
@@ -59,7 +60,8 @@ def keyed_table(spark: SparkSession, namespace: str, name: str) -> KeyedTable:
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
     location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect() if r["col_name"] == "Location"][0]
     schema = spark.table(full).schema
-    return KeyedTable(spark, location["data_type"], props["primary_key"].split(","), schema)
+    root = location["data_type"].rstrip("/").removesuffix("/versions")
+    return KeyedTable(spark, root, props["primary_key"].split(","), schema)
 
 
 def insert_rows(spark: SparkSession, namespace: str, name: str, rows: list[tuple], run_id: int = 0,

@@ -1,13 +1,14 @@
 """Keyed serving tables on plain Parquet.
 
 Parquet has no MERGE, and a table cannot be rewritten while it is read.  A
-keyed table is therefore its write history: every write lands in its own
-``run_id=<r>/batch_id=<b>`` partition, written with dynamic partition
-overwrite, so replaying a version replaces exactly what that version wrote
-and changes nothing else.  Readers resolve the current row per key by the
-greatest version (see ``operators.serving.current_rows``); compaction writes
-the current rows to a new location with their versions, so later writes
-still win over them.
+keyed table is therefore its write history.  Under ``versions/`` every write
+lands in its own ``run_id=<r>/batch_id=<b>`` partition, written with dynamic
+partition overwrite, so replaying a version replaces exactly what that
+version wrote and changes nothing else.  Under ``base/`` an optional
+compacted snapshot holds one row per key with the version that wrote it.
+Readers resolve the current row per key by the greatest version over both
+(see ``operators.serving.current_rows``).  Compaction writes the current rows
+as the base of a new location, so later writes there still win over them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.versions_path = f"{self.path}/versions"
+        self.base_path = f"{self.path}/base"
         self.key = list(key)
         self.values = [f.name for f in schema.fields if f.name not in key and f.name not in VERSION]
         self.schema = T.StructType(
@@ -53,14 +56,28 @@ class KeyedTable:
             versioned.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "batch_id")
-            .parquet(self.path)
+            .parquet(self.versions_path)
         )
 
     def history(self) -> DataFrame:
-        """Every row ever written, with its version; empty when never written."""
-        if not workspace.path_exists(self.spark, self.path):
+        """Every row written (and the compacted base), with its version;
+        empty when nothing was ever written."""
+        parts = [
+            self.spark.read.schema(self.schema).parquet(p)
+            for p in (self.base_path, self.versions_path)
+            if workspace.path_exists(self.spark, p)
+        ]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        out = parts[0].select(*self.schema.fieldNames())
+        for extra in parts[1:]:
+            out = out.unionByName(extra.select(*self.schema.fieldNames()))
+        return out
+
+    def write_base(self, current: DataFrame) -> None:
+        """Write compacted current rows (key, values, run_id, batch_id) as the
+        base of a table that has none yet; an existing base is never replaced."""
+        current.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self.base_path)
 
     def current(self) -> DataFrame:
         """The current row of every key, with the version that wrote it."""
@@ -71,7 +88,7 @@ class KeyedTable:
         table there.  Readers switch to it only after the write has committed;
         the old history is left in place for the caller to retire."""
         compacted = KeyedTable(self.spark, new_path, self.key, self.schema)
-        compacted.upsert(self.current())
+        compacted.write_base(self.current())
         return compacted
 
 

@@ -102,3 +102,14 @@ def disagreements(speed: DataFrame, batch: DataFrame) -> DataFrame:
 def speed_and_batch(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current speed and batch activity tables from one write history."""
     return current_table(history, STREAM_ACTIVITY), current_table(history, BATCH_ACTIVITY)
+
+
+def to_key_value(rows: DataFrame, key: list[str] = SERVING_KEY, values: list[str] | None = None) -> DataFrame:
+    """Flat rows as (key struct, value struct) pairs, the shape of a keyed write."""
+    values = ACTIVITY_COUNTERS if values is None else values
+    return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias("value"))
+
+
+def from_key_value(pairs: DataFrame) -> DataFrame:
+    """(key struct, value struct) pairs back to flat rows."""
+    return pairs.select("key.*", "value.*")

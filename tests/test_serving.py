@@ -70,3 +70,10 @@ def test_merge_prefers_batch_and_keeps_nulls(spark):
     assert merged == {"A": (None, "batch"), "B": (2, "speed"), "C": (3, "batch")}
     diff = serving.disagreements(speed, batch.withColumn("page_view_count", F.lit(1).cast("bigint")))
     assert [r.product for r in diff.collect()] == ["A"]
+
+
+def test_key_value_reshape_round_trips(spark):
+    flat = _rows(spark, ("A", H0, 1, 2, 3))
+    pairs = serving.to_key_value(flat)
+    assert pairs.columns == ["key", "value"]
+    assert [tuple(r) for r in serving.from_key_value(pairs).collect()] == [("A", H0, 1, 2, 3)]

@@ -114,3 +114,13 @@ def test_streamed_gap_summaries_give_exact_generations_out_of_order(spark, small
     batch = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"),
                                  keep=["topic", "partition", "offset", "timestamp"])
     assert rows(got) == rows(windows.idle_generations(batch).select(*got.columns))
+
+
+def test_state_store_snapshot_equals_keyed_table(spark, small_tables):
+    folder = _split_topic(spark, small_tables, 2)
+    root = workspace.new_folder(spark, "state-snapshot")
+    table = keyed.serving_table(spark, root, schemas.STREAM_ACTIVITY, keyed.ACTIVITY_TABLE_SCHEMA)
+    events = parse.parse_messages(_stream(spark, folder))
+    runner.finish(totals.start_totals(totals.totals(events), table, f"{root}/ck"))
+    current = table.current().select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
+    assert rows(totals.state_rows(spark, f"{root}/ck")) == rows(current)

@@ -46,9 +46,10 @@ def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start offsets per topic partition from what the archive holds."""
+    """Start offsets per topic partition from what the archive holds,
+    computed once when the stream starts."""
     archive = archive_source.read_archive(spark, tables.table_path(tables_dir, "weblog_archive"))
-    return activity.resume_offsets(archive)
+    return topic.freeze_starts(spark, activity.resume_offsets(archive))
 
 
 def topic_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:

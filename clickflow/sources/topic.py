@@ -75,6 +75,17 @@ def _apply_start_json(spark: SparkSession, stream: DataFrame, offsets: dict) ->
     return with_start_offsets(stream, starts)
 
 
+def freeze_starts(spark: SparkSession, starts: DataFrame) -> DataFrame:
+    """Compute a start-offset table once and keep it as a local relation.
+
+    The static side of a stream-static join is re-planned every micro-batch;
+    frozen, the archive is scanned once at start instead of once per batch.
+    The table has one row per topic partition, so it is small by
+    construction, like Kafka's ``startingOffsets`` JSON built from it."""
+    rows = starts.select("topic", "partition", "next_offset").collect()
+    return spark.createDataFrame(rows, "topic string, partition int, next_offset bigint")
+
+
 def with_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep messages at or after their partition's start offset; partitions
     without a start offset are read from the earliest message.

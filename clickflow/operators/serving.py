@@ -22,8 +22,12 @@ def current_rows(history: DataFrame, key: list[str], values: list[str],
                  version: list[str] = VERSION) -> DataFrame:
     """One row per key with the values written by the greatest version.
 
-    Exact repeats of a write count once; nulls are returned as written."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in values + version]), F.struct(*[F.col(c) for c in version]))
+    Exact repeats of a write count once; nulls are returned as written.  Two
+    different rows for one key and version should not exist; if they do, the
+    values break the tie (field by field, a null below any number), so the
+    result never depends on how the history is partitioned."""
+    ordering = F.struct(*[F.col(c) for c in version + values])
+    latest = F.max_by(F.struct(*[F.col(c) for c in values + version]), ordering)
     return history.groupBy(*key).agg(latest.alias("_w")).select(*key, *[F.col(f"_w.{c}").alias(c) for c in values + version])
 
 

@@ -136,14 +136,15 @@ def serving_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, input tables registered as views by name).
 
 _CURRENT_SQL = """
-SELECT target, product, timestamp_hour,
-       arg_max(purchase_count, (run_id, batch_id)) AS purchase_count,
-       arg_max(add_to_cart_count, (run_id, batch_id)) AS add_to_cart_count,
-       arg_max(page_view_count, (run_id, batch_id)) AS page_view_count,
-       arg_max(unique_visitors, (run_id, batch_id)) AS unique_visitors,
-       arg_max(run_id, (run_id, batch_id)) AS run_id,
-       arg_max(batch_id, (run_id, batch_id)) AS batch_id
-FROM counter_writes GROUP BY target, product, timestamp_hour
+SELECT target, product, timestamp_hour, purchase_count, add_to_cart_count, page_view_count,
+       unique_visitors, run_id, batch_id
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY target, product, timestamp_hour
+        ORDER BY run_id DESC, batch_id DESC, purchase_count DESC NULLS LAST, add_to_cart_count DESC NULLS LAST,
+                 page_view_count DESC NULLS LAST, unique_visitors DESC NULLS LAST) AS _pick
+    FROM counter_writes
+) WHERE _pick = 1
 """
 
 SERVING_SCAN_SQL = """

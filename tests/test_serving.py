@@ -77,3 +77,15 @@ def test_key_value_reshape_round_trips(spark):
     pairs = serving.to_key_value(flat)
     assert pairs.columns == ["key", "value"]
     assert [tuple(r) for r in serving.from_key_value(pairs).collect()] == [("A", H0, 1, 2, 3)]
+
+
+def test_conflicting_rows_of_one_version_resolve_the_same_way_everywhere(spark):
+    # Made-up conflicting writes for the test: one version wrote a key twice, once with a null.
+    history = spark.createDataFrame(
+        [("A", H0, None, 0, 5, 0, 1), ("A", H0, 2, 0, 5, 0, 1), ("A", H0, 9, 9, 9, 0, 0)],
+        "product string, timestamp_hour bigint, purchase_count bigint, add_to_cart_count bigint, "
+        "page_view_count bigint, run_id bigint, batch_id bigint")
+    values = ["purchase_count", "add_to_cart_count", "page_view_count"]
+    for parts in (1, 3):
+        got = serving.current_rows(history.repartition(parts), ["product", "timestamp_hour"], values).collect()
+        assert [tuple(r) for r in got] == [("A", H0, 2, 0, 5, 0, 1)]

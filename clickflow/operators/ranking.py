@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow import workspace
+
 
 def rank_by_score(scored: DataFrame) -> DataFrame:
     """Rank every product hour by score, highest first, ties by product (code
@@ -28,14 +30,21 @@ def _global_position(df: DataFrame, sort_col: str, name: str) -> DataFrame:
     Rows are range-partitioned and sorted within partitions; the generated id
     then carries the partition number in its upper bits and the row's place
     in the sorted partition in its lower 33 bits.  Per-partition row counts
-    (one row per partition) give each partition's starting offset."""
-    ids = (
+    (one row per partition) give each partition's starting offset.
+
+    The tagged rows are checkpointed to the session's checkpoint folder
+    before they are counted: range bounds come from sampling, so computing
+    the rows twice could partition them differently, and a reliable
+    checkpoint also survives the loss of an executor."""
+    workspace.checkpoint_root(df.sparkSession)
+    tagged = (
         df.repartitionByRange(sort_col)
         .sortWithinPartitions(sort_col)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_id", 33))
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
     )
+    ids = tagged.checkpoint(eager=True)
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))

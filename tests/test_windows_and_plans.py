@@ -69,3 +69,23 @@ def test_month_shift_merges_month_end_days(spark):
     assert got == {"2026-02-28"}
 
 
+
+
+def test_global_rank_is_exact_across_many_partitions(spark):
+    from pyspark.sql import Window
+
+    from clickflow.operators import ranking
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Made-up scores for the test, with many ties so the tie-break matters.
+        scored = spark.range(5000).select(
+            F.concat(F.lit("p"), (F.col("id") % 37).cast("string")).alias("product"),
+            (F.col("id") * 3600000).alias("timestamp_hour"),
+            (F.col("id") % 7).alias("score"))
+        got = ranking.rank_by_score(scored)
+        w = Window.orderBy(F.desc("score"), "product", "timestamp_hour")
+        expected = scored.withColumn("rank", F.row_number().over(w).cast("bigint"))
+        assert rows(got) == rows(expected.select(*got.columns))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

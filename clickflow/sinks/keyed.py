@@ -50,8 +50,11 @@ class KeyedTable:
             versioned = rows.select(*cols, F.col("run_id").cast("bigint"), F.col("batch_id").cast("bigint"))
             versioned = versioned.repartitionByRange("run_id", "batch_id", *self.key)
         else:
+            # One version: a streaming aggregate's output has one partition
+            # per state-store partition, so let adaptive execution coalesce it
+            # into a few well-sized files.
             versioned = rows.select(*cols, F.lit(int(run_id)).cast("bigint").alias("run_id"),
-                                    F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+                                    F.lit(int(batch_id)).cast("bigint").alias("batch_id")).hint("rebalance")
         (
             versioned.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -14,9 +14,11 @@ from clickflow.functions import scores, weblog
 
 KEY = ["product", "timestamp_hour"]
 
-# Relative standard deviation of the visitor estimates.  At 1 % the sketch has
-# 2^14 registers; for small groups the estimate is effectively exact.
-APPROX_RSD = 0.01
+# Size of the visitor sketches: 2^12 buckets, about 1.6 % standard error
+# once a group is large.  Smaller groups are kept as exact hash lists, so
+# their estimates are exact, and their sketches stay small in memory and in
+# streaming state.
+SKETCH_LG_K = 12
 
 
 def activity_by_product(events: DataFrame) -> DataFrame:
@@ -48,13 +50,16 @@ def activity_and_visitors(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_visitors_by_product(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct visitors per product and hour (HyperLogLog++).
+def approx_visitors_by_product(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct visitors per product and hour (HyperLogLog sketch).
 
-    The sketch is a fixed-size aggregation buffer, so it merges map-side and
-    also serves as streaming state where exact sets cannot be kept."""
+    The sketch merges map-side and serves as streaming state where exact
+    visitor sets cannot be kept.  Sketches skip empty strings, so each
+    visitor is prefixed first: the empty visitor still counts as a value."""
+    visitor = F.concat(F.lit("v:"), F.col("visitor"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(visitor, lg_k))
     return events.groupBy(*KEY).agg(
-        F.greatest(F.approx_count_distinct("visitor", rsd), F.lit(1)).cast("bigint").alias("approx_unique_visitors")
+        F.greatest(estimate, F.lit(1)).cast("bigint").alias("approx_unique_visitors")
     )
 
 

@@ -33,7 +33,8 @@ def visitors_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_visitors_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct visitors per product and hour (about 1 % error)."""
+    """Estimated distinct visitors per product and hour (exact for small
+    groups, about 1.6 % standard error for large ones)."""
     return activity.approx_visitors_by_product(_archive(spark, tables_dir))
 
 

@@ -174,10 +174,10 @@ def archive_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_approx_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct visitors per product and hour over the stream.
 
-    The HyperLogLog++ registers are the aggregation buffer, so the state per
-    key has a fixed size however many visitors it sees, and a visitor seen
-    in several batches counts once."""
-    aggregate = activity.approx_visitors_by_product(_events(spark, tables_dir), rsd=0.02)
+    The visitor sketch is the aggregation buffer, so the state per key is
+    bounded however many visitors it sees, and a visitor seen in several
+    batches counts once."""
+    aggregate = activity.approx_visitors_by_product(_events(spark, tables_dir))
     table = _run_into_table(spark, aggregate, "stream-approx-visitors")
     return table.current().select(*schemas.SERVING_KEY, "approx_unique_visitors")
 

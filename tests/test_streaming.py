@@ -124,3 +124,16 @@ def test_state_store_snapshot_equals_keyed_table(spark, small_tables):
     runner.finish(totals.start_totals(totals.totals(events), table, f"{root}/ck"))
     current = table.current().select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
     assert rows(totals.state_rows(spark, f"{root}/ck")) == rows(current)
+
+
+def test_stream_visitor_sketch_merges_across_batches(spark, small_tables):
+    folder = _split_topic(spark, small_tables, 3)
+    root = workspace.new_folder(spark, "sketch-batches")
+    events = parse.parse_messages(_stream(spark, folder))
+    approx = activity.approx_visitors_by_product(events)
+    table = keyed.KeyedTable(spark, f"{root}/t", schemas.SERVING_KEY, approx.schema)
+    q = runner.finish(totals.start_totals(approx, table, f"{root}/ck"))
+    assert q.lastProgress["batchId"] >= 2
+    got = table.current().select(*schemas.SERVING_KEY, F.col("approx_unique_visitors").alias("unique_visitors"))
+    exact = activity.visitors_by_product(parse.parse_messages(tables.load(spark, small_tables, "weblog_messages")))
+    assert rows(got) == rows(exact)

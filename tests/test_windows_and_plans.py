@@ -89,3 +89,18 @@ def test_global_rank_is_exact_across_many_partitions(spark):
         assert rows(got) == rows(expected.select(*got.columns))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_visitor_estimates_on_large_groups(spark):
+    # Made-up visitors for the test: three groups of about 300,000 distinct values each,
+    # every visitor repeated twice, plus an empty visitor in a group of its own.
+    events = spark.range(1_800_000).select(
+        F.lit("A").alias("product"), (F.col("id") % 3).alias("timestamp_hour"),
+        (F.col("id") % 900_000).cast("string").alias("visitor"))
+    events = events.unionByName(spark.createDataFrame([("B", 0, "")], "product string, timestamp_hour bigint, visitor string"))
+    got = {(r.product, r.timestamp_hour): r.approx_unique_visitors
+           for r in activity.approx_visitors_by_product(events).collect()}
+    exact = {(r.product, r.timestamp_hour): r.unique_visitors for r in activity.visitors_by_product(events).collect()}
+    assert got[("B", 0)] == 1
+    for k, n in exact.items():
+        assert abs(got[k] - n) / n <= 0.05

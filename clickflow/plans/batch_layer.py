@@ -1,13 +1,16 @@
 """The batch layer: recompute the views from the archive or from log files
 and publish them to the keyed serving tables and a partitioned copy.
 
-A run's version in the keyed tables is derived from its input window (the
-``as_of`` hour, or a fixed id for a full recompute), so rerunning the same
-run overwrites its own version and leaves every table unchanged.
+Each run writes the keyed tables as version (run_id, 0), where run_id is the
+time the run started in epoch milliseconds, so versions follow the order in
+which runs were written and the last run wins for every key it covers.  A
+rerun over the same input writes the same values under a newer version: the
+current rows, and the partitioned copy it replaces, stay unchanged.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,11 @@ from clickflow.sources import archive as archive_source
 from clickflow.streaming import speed_layer
 
 DEFAULT_AS_OF = "2026-03-05T18:30:00+00:00"
-FULL_RECOMPUTE_RUN = 0
+
+
+def new_run_id() -> int:
+    """A run id for a batch run: its start time in epoch milliseconds."""
+    return time.time_ns() // 1_000_000
 
 BATCH_COLUMNS = ["product", "timestamp_hour", *schemas.ACTIVITY_COUNTERS, "unique_visitors"]
 
@@ -70,16 +77,14 @@ def batch_views(events: DataFrame) -> DataFrame:
 
 
 def run_from_archive(spark: SparkSession, archive_path: str, outputs: BatchOutputs, as_of=None,
-                     lookback_ms: int = timefuncs.LOOKBACK_MS) -> tuple[DataFrame, int]:
+                     lookback_ms: int = timefuncs.LOOKBACK_MS, run_id: int | None = None) -> tuple[DataFrame, int]:
     """One batch run over the archive.  With ``as_of`` it covers buckets from
     six hours before ``as_of`` floored to the hour (later buckets included);
     without it, the whole archive.  Returns the published rows and run id."""
     archive = archive_source.read_archive(spark, archive_path)
-    if as_of is None:
-        run_id = FULL_RECOMPUTE_RUN
-    else:
-        run_id = filters.floor_to_hour(timefuncs.as_of_ms(as_of))
-        archive = filters.lookback(archive, run_id, lookback_ms)
+    if as_of is not None:
+        archive = filters.lookback(archive, filters.floor_to_hour(timefuncs.as_of_ms(as_of)), lookback_ms)
+    run_id = new_run_id() if run_id is None else run_id
     publish(spark, batch_views(archive), outputs, run_id)
     return read_published(spark, outputs, run_id), run_id
 
@@ -105,11 +110,11 @@ def batch_layer_month_shift(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     floored), buckets replaced by the UTC date one month later."""
     root = workspace.new_folder(spark, "batch-month-shift")
     outputs = BatchOutputs(f"{root}/serving")
-    as_of_ms = timefuncs.as_of_ms(as_of)
     archive = archive_source.read_archive(spark, tables.table_path(tables_dir, "weblog_archive"))
-    shifted = filters.month_shifted(filters.lookback(archive, as_of_ms))
-    publish(spark, batch_views(shifted), outputs, as_of_ms, daily=True)
-    return read_published(spark, outputs, as_of_ms, daily=True)
+    shifted = filters.month_shifted(filters.lookback(archive, timefuncs.as_of_ms(as_of)))
+    run_id = new_run_id()
+    publish(spark, batch_views(shifted), outputs, run_id, daily=True)
+    return read_published(spark, outputs, run_id, daily=True)
 
 
 def parsed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +127,9 @@ def batch_layer_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch views computed from log files instead of the archive."""
     root = workspace.new_folder(spark, "batch-files")
     outputs = BatchOutputs(f"{root}/serving")
-    publish(spark, batch_views(parsed_log_lines(spark, tables_dir)), outputs, FULL_RECOMPUTE_RUN)
-    return read_published(spark, outputs, FULL_RECOMPUTE_RUN)
+    run_id = new_run_id()
+    publish(spark, batch_views(parsed_log_lines(spark, tables_dir)), outputs, run_id)
+    return read_published(spark, outputs, run_id)
 
 
 

@@ -51,14 +51,27 @@ def test_batch_rerun_leaves_tables_unchanged(spark, small_tables):
     def snapshot():
         act = keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_ACTIVITY, keyed.ACTIVITY_TABLE_SCHEMA)
         vis = keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_VISITORS, keyed.VISITORS_TABLE_SCHEMA)
-        return rows(act.history()), rows(vis.history()), rows(spark.read.parquet(outputs.view_copy))
+        current = [t.current().drop("run_id", "batch_id") for t in (act, vis)]
+        return [rows(c) for c in current] + [rows(spark.read.parquet(outputs.view_copy))]
 
-    batch_layer.run_from_archive(spark, path, outputs, "2026-03-05T18:30:00Z")
+    _, first_run = batch_layer.run_from_archive(spark, path, outputs, "2026-03-05T18:30:00Z")
     first = snapshot()
-    batch_layer.run_from_archive(spark, path, outputs, "2026-03-05T18:45:00Z")
+    _, second_run = batch_layer.run_from_archive(spark, path, outputs, "2026-03-05T18:45:00Z")
+    assert second_run > first_run
     assert snapshot() == first
 
 
+def test_later_batch_run_wins_over_earlier_runs(spark, small_tables):
+    root = workspace.new_folder(spark, "batch-order")
+    outputs = batch_layer.BatchOutputs(f"{root}/serving")
+    path = tables.table_path(small_tables, "weblog_archive")
+    batch_layer.run_from_archive(spark, path, outputs, "2026-03-05T18:30:00Z")
+    full, _ = batch_layer.run_from_archive(spark, path, outputs, None)
+    act = keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_ACTIVITY, keyed.ACTIVITY_TABLE_SCHEMA)
+    current = act.current().select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
+    assert rows(current) == rows(full.select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS))
+
+
 def test_partitioned_copy_keeps_other_hours(spark):
     folder = workspace.new_folder(spark, "copy")
     schema = "product string, timestamp_hour bigint, page_view_count bigint"

@@ -39,3 +39,31 @@ def run(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIME
         name: str | None = None) -> StreamingQuery:
     """Start a query over all available input and wait for it to end."""
     return finish(start(writer, checkpoint, None, name), timeout_s)
+
+
+def checkpoint_run_id(spark, checkpoints: str) -> int:
+    """The run id that versions a streaming job's keyed writes.
+
+    Micro-batch ids restart with a new checkpoint, so each checkpoint folder
+    gets its own run id: the time of its first start in epoch milliseconds,
+    recorded in the folder and read back on every restart."""
+    import time
+
+    from clickflow import workspace
+
+    fs, marker = workspace.hadoop_fs(spark, f"{checkpoints.rstrip('/')}/run_id")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return int(reader.readLine().strip())
+        finally:
+            stream.close()
+    run_id = time.time_ns() // 1_000_000
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(str(run_id).encode("ascii")))
+    finally:
+        out.close()
+    return run_id

@@ -137,3 +137,11 @@ def test_stream_visitor_sketch_merges_across_batches(spark, small_tables):
     got = table.current().select(*schemas.SERVING_KEY, F.col("approx_unique_visitors").alias("unique_visitors"))
     exact = activity.visitors_by_product(parse.parse_messages(tables.load(spark, small_tables, "weblog_messages")))
     assert rows(got) == rows(exact)
+
+
+def test_checkpoint_run_id_is_kept_across_restarts_and_grows_with_new_checkpoints(spark):
+    first = workspace.new_folder(spark, "ck-a")
+    a = runner.checkpoint_run_id(spark, first)
+    assert runner.checkpoint_run_id(spark, first) == a
+    b = runner.checkpoint_run_id(spark, workspace.new_folder(spark, "ck-b"))
+    assert b >= a

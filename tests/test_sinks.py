@@ -17,6 +17,7 @@ from .helpers import rows
 
 
 def test_start_offsets_filter_and_json(spark):
+    # Made-up messages and archive rows for the test, including an offset that is not a number.
     msgs = spark.createDataFrame(
         [(None, None, "weblogs-text", 0, o, None, 0) for o in (98, 99, 100, 101)]
         + [(None, None, "weblogs-mobile", 1, o, None, 1) for o in (5, 6)],

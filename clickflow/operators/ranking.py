@@ -36,7 +36,7 @@ def _global_position(df: DataFrame, sort_col: str, name: str) -> DataFrame:
     before they are counted: range bounds come from sampling, so computing
     the rows twice could partition them differently, and a reliable
     checkpoint also survives the loss of an executor."""
-    workspace.checkpoint_root(df.sparkSession)
+    workspace.ensure_context_checkpoint_dir(df.sparkSession)
     tagged = (
         df.repartitionByRange(sort_col)
         .sortWithinPartitions(sort_col)

@@ -26,6 +26,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: register the session's shared
+    checkpoint folder with the Spark context when the context has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/clickflow/{label}-{uuid.uuid4().hex[:12]}"

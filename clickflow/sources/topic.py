@@ -102,8 +102,9 @@ def starting_offsets_json(starts: DataFrame, topics: tuple[str, ...] | list[str]
     """Kafka's ``startingOffsets`` JSON from a start-offset table.
 
     The table has one row per topic partition, so collecting it is bounded by
-    the partition count.  Partitions listed in ``known_partitions`` but
-    absent from the table start at the earliest offset (-2)."""
+    the partition count.  Spark's Kafka source wants every partition of the
+    subscribed topics in this JSON, so pass them all in ``known_partitions``:
+    those absent from the table start at the earliest offset (-2)."""
     spec: dict[str, dict[str, int]] = {t: {} for t in topics}
     for row in starts.where(F.col("topic").isin(list(topics))).collect():
         spec[row["topic"]][str(row["partition"])] = int(row["next_offset"])

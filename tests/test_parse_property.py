@@ -1,8 +1,7 @@
 """The Spark parser against a plain-Python statement of the line rule, on
 random lines built from the characters that matter."""
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+import random
 
 from clickflow import schemas
 from clickflow.operators import parse
@@ -31,21 +30,32 @@ def expected(line: str):
 
 
 # Made-up line pieces for the test: tabs, line breaks, signs, digits, spaces and non-ASCII text.
-piece = st.sampled_from(["\t", "\r", "\n", "+", "-", " ", "0", "7", "9", "a", "é", "中", "x"])
-number = st.integers(min_value=-(2 ** 64), max_value=2 ** 64).map(str)
-lines = st.one_of(
-    st.lists(piece, max_size=30).map("".join),
-    st.tuples(number, st.lists(st.lists(piece, max_size=4).map("".join), min_size=5, max_size=8),
-              st.sampled_from(["", "\n", "\r\n", "\r", "\t", "\t\n", "\n\n"]))
-      .map(lambda t: "\t".join([t[0], *t[1]]) + t[2]),
-)
-
-
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(lines, min_size=300, max_size=300))
-def test_parser_matches_the_rule(spark, sample):
+PIECES = ["\t", "\r", "\n", "+", "-", " ", "0", "7", "9", "a", "é", "中", "x"]
+ENDINGS = ["", "\n", "\r\n", "\r", "\t", "\t\n", "\n\n", "\t\t"]
+
+
+def random_lines(n: int, seed: int = 7) -> list[str]:
+    rnd = random.Random(seed)
+    out = []
+    for _ in range(n):
+        if rnd.random() < 0.2:
+            out.append("".join(rnd.choice(PIECES) for _ in range(rnd.randint(0, 30))))
+            continue
+        first = rnd.choice([str(rnd.randint(-(2 ** 64), 2 ** 64)), str(rnd.randint(-10 ** 13, 10 ** 13)),
+                            "+" + str(rnd.randint(0, 10 ** 6)), " 5", "5 ", "", "1.5", "x1"])
+        rest = ["".join(rnd.choice(PIECES[3:]) for _ in range(rnd.randint(0, 4)))
+                for _ in range(rnd.choice([5, 6, 6, 6, 7]))]
+        if rnd.random() < 0.15:
+            rest[rnd.randrange(len(rest))] += rnd.choice(["\t", "\r", "\n"])
+        out.append("\t".join([first, *rest]) + rnd.choice(ENDINGS))
+    return out
+
+
+def test_parser_matches_the_rule(spark):
+    sample = random_lines(3000)
+    want = {i: e for i, e in ((i, expected(s)) for i, s in enumerate(sample)) if e is not None}
+    assert 300 < len(want) < len(sample) - 300
     rows = [(None, bytearray(s.encode("utf-8")), "t", 0, i, None, 0) for i, s in enumerate(sample)]
     parsed = parse.parse_messages(spark.createDataFrame(rows, schemas.MESSAGE_SCHEMA))
     got = {r["offset"]: (r["ts_ms"], r["visitor"], r["page"], r["product"]) for r in parsed.collect()}
-    want = {i: e for i, e in ((i, expected(s)) for i, s in enumerate(sample)) if e is not None}
     assert got == want

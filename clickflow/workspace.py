@@ -30,7 +30,10 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the session's shared
     checkpoint folder with the Spark context when the context has none."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        root = checkpoint_root(spark)
+        # Finding the root may itself have registered a local fallback.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

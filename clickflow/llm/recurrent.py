@@ -16,6 +16,8 @@ STEP = 32
 TRIPLES = 4096
 _punctuation = np.zeros(256, bool)
 _punctuation[list(b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~""")] = True
+_lower = np.arange(256, dtype=np.uint8)
+_lower[65:91] += 32
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -33,8 +35,9 @@ def word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     s, length = starts[first], np.maximum(ends[first] - starts[first] - 2, 0)
     owner = np.repeat(np.arange(len(first)), length)
     at = np.repeat(s - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    low = (data | np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)).astype(np.uint64) if len(data) else data
-    triple = (low[at] << np.uint64(16) | low[at + 1] << np.uint64(8) | low[at + 2]) if len(at) else np.zeros(0, np.uint64)
+    triple = np.zeros(len(at), np.uint64)
+    for i in range(3):
+        triple = triple << np.uint64(8) | _lower[data[at + i]]
     return hashes, (text_arrays.mix(triple) % np.uint64(TRIPLES)).astype(np.int64), owner, place.ravel(), rows
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import recurrent, text_arrays, training_rows
 
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 3000
 THRESHOLD = 0.3
 EPOCHS = 5
 MIN_DOCUMENTS = 4  # rarer words are read by their characters alone
@@ -56,7 +56,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int =
             pick = np.concatenate([rng.choice(positive, BATCH // 2), rng.choice(negative, BATCH)])
             weight = np.full(len(pick), 1 / len(pick))
             optimiser.step(model.gradients(hashes, triples, owner, words, first[pick], length[pick], labels[doc[pick]], weight)[1])
-    top = document_logits(model, data, offsets)
+    top = np.concatenate([document_logits(model, *part) for _, *part in text_arrays.chunks(texts, 1 << 20)])
     full = np.isfinite(top)
     model.scale, model.shift = recurrent.fit_logistic(top[full], labels[full])
     return model

@@ -20,10 +20,10 @@ def epoch_ms_to_timestamp(ts_ms: Column) -> Column:
 
 
 def epoch_ms_to_utc_date(ts_ms: Column) -> Column:
-    """The UTC calendar date of epoch milliseconds, whatever the session zone."""
+    """The UTC calendar date of epoch milliseconds, whatever the session zone; null beyond the range of dates."""
     day_ms = F.lit(86_400_000)
-    days = F.call_function("div", ts_ms - F.pmod(ts_ms, day_ms), day_ms)
-    return F.date_from_unix_date(days.cast("int"))
+    days = F.call_function("div", F.try_subtract(ts_ms, F.pmod(ts_ms, day_ms)), day_ms)
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def epoch_ms_to_text(ts_ms: Column) -> Column:

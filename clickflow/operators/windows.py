@@ -42,7 +42,7 @@ def sliding_latest(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int
     if window_ms % slide_ms:
         raise ValueError("window length must be a multiple of the slide")
     fan_out = window_ms // slide_ms
-    bucket = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide_ms))
+    bucket = F.try_subtract(F.col("ts_ms"), F.pmod(F.col("ts_ms"), F.lit(slide_ms)))
     based = events.select("product", bucket.alias("_bucket"), _latest_struct(events).alias("_latest"))
     if pre_aggregate:
         based = based.groupBy("_bucket", "product").agg(

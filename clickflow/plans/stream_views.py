@@ -97,6 +97,18 @@ def running_totals_unbounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current().select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
 
 
+_COUNTS_SCHEMA = "product string, timestamp_hour long, purchase_count long, add_to_cart_count long, page_view_count long, batch_id long"
+_EVENTS_SCHEMA = ("topic string, partition int, offset long, FromOffset long, UntilOffset long, timestamp_hour long, referrer string, "
+                  "action string, prevPage string, page string, visitor string, product string, batch_id long")
+
+
+def _written_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the micro-batches of a finished stream wrote; no rows if there was no message."""
+    if not workspace.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last of the per-batch snapshots of every key's totals."""
     root = workspace.new_folder(spark, "state-snapshot")
@@ -104,7 +116,7 @@ def state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         totals.write_batches_by_id(f"{root}/snapshots")
     )
     runner.run(writer, f"{root}/checkpoint")
-    snapshots = spark.read.parquet(f"{root}/snapshots")
+    snapshots = _written_batches(spark, f"{root}/snapshots", _COUNTS_SCHEMA)
     last = snapshots.select(F.max("batch_id")).scalar()
     return snapshots.where(F.col("batch_id") == last).select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
 
@@ -125,7 +137,7 @@ def microbatch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         write(totals.microbatch_deltas(parse.parse_messages(batch)), batch_id)
 
     runner.run(message_stream(spark, tables_dir).writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    deltas = spark.read.parquet(f"{root}/deltas")
+    deltas = _written_batches(spark, f"{root}/deltas", _COUNTS_SCHEMA)
     return deltas.select(F.col("batch_id").cast("bigint"), *schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
 
 
@@ -147,7 +159,7 @@ def attach_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
             batch.unpersist()
 
     runner.run(message_stream(spark, tables_dir).writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    out = spark.read.parquet(f"{root}/events")
+    out = _written_batches(spark, f"{root}/events", _EVENTS_SCHEMA)
     return out.select(
         "topic", "partition", "offset", F.col("FromOffset").alias("from_offset"),
         F.col("UntilOffset").alias("until_offset"),

@@ -58,7 +58,7 @@ def read_topic(spark: SparkSession, *, mirror_path: str | None = None, bootstrap
 
 
 def _mirror_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).option("maxFileAge", "36500d")  # skip no old file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if workspace.is_file(spark, path):

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 1800
+# Spark's file source skips files a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
@@ -23,10 +24,11 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
     return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for a bounded query to end; fail loudly on error or timeout."""
-    done = query.awaitTermination(timeout_s)
-    if not done:
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
+    """Wait for a bounded query to end, without a limit unless one is given; fail loudly on error or timeout."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     err = query.exception()
@@ -35,7 +37,7 @@ def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> Streami
     return query
 
 
-def run(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S,
+def run(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None,
         name: str | None = None) -> StreamingQuery:
     """Start a query over all available input and wait for it to end."""
     return finish(start(writer, checkpoint, None, name), timeout_s)

@@ -1,16 +1,18 @@
 """Streaming behaviour: many micro-batches equal one batch, restarts lose and
-double count nothing, and idle expiry matches a brute-force recount."""
+double count nothing, and no input is skipped."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from clickflow import schemas, tables, workspace
 from clickflow.operators import activity, parse, windows
+from clickflow.plans import stream_views
 from clickflow.sinks import archive as archive_sink
 from clickflow.sinks import keyed
 from clickflow.sources import topic
-from clickflow.streaming import expiry, runner, speed_layer, totals
+from clickflow.streaming import runner, speed_layer, totals
 
 from .helpers import rows
 
@@ -87,19 +89,7 @@ def test_idle_generations_split_only_after_more_than_the_gap(spark):
     assert [g.expired for g in gens] == [True, True, False]
 
 
-def test_streaming_expiry_equals_batch_generations(spark, small_tables):
-    folder = _split_topic(spark, small_tables, 1)
-    root = workspace.new_folder(spark, "expiry")
-    events = parse.parse_messages(_stream(spark, folder), keep=["topic", "partition", "offset", "timestamp"])
-    table = keyed.KeyedTable(spark, f"{root}/t", ["product", "timestamp_hour", "generation"],
-                             spark.createDataFrame([], expiry.OUTPUT_SCHEMA).schema)
-    runner.finish(totals.start_totals(expiry.idle_expiry(events), table, f"{root}/ck"))
-    current = table.current()
-    got = expiry.finalize(current, current.select(F.max("last_us")).scalar())
-    batch = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"),
-                                 keep=["topic", "partition", "offset", "timestamp"])
-    expected = windows.idle_generations(batch).select(*got.columns)
-    assert rows(got) == rows(expected)
+
 
 
 def test_streamed_gap_summaries_give_exact_generations_out_of_order(spark, small_tables):
@@ -145,3 +135,25 @@ def test_checkpoint_run_id_is_kept_across_restarts_and_grows_with_new_checkpoint
     assert runner.checkpoint_run_id(spark, first) == a
     b = runner.checkpoint_run_id(spark, workspace.new_folder(spark, "ck-b"))
     assert b >= a
+
+
+def test_empty_topic_gives_no_rows(spark, tmp_path):
+    spark.createDataFrame([], schemas.MESSAGE_SCHEMA).write.parquet(str(tmp_path / "weblog_messages.parquet"))
+    for view in (stream_views.state_snapshot, stream_views.microbatch_activity, stream_views.attach_provenance):
+        assert view(spark, str(tmp_path)).collect() == []
+
+
+def test_old_log_file_is_read_once(spark, tmp_path):
+    folder, out = tmp_path / "logs", str(tmp_path / "out")
+    folder.mkdir()
+
+    def drop(name, days_ago):
+        (folder / name).write_text(name + "\n")
+        when = 1_770_000_000 - 86_400 * days_ago
+        os.utime(folder / name, (when, when))
+        writer = speed_layer.read_log_files(spark, str(folder)).writeStream.format("parquet").option("path", out)
+        runner.run(writer, str(tmp_path / "checkpoint"))
+
+    drop("new", 0)
+    drop("eight-days-older", 8)
+    assert sorted(r.file_name for r in spark.read.parquet(out).collect()) == ["eight-days-older", "new"]

@@ -150,5 +150,4 @@ def score(documents: DataFrame, model: LineField) -> DataFrame:
 
 def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LineField:
     """Train on at most ``rows`` documents of ``labels(doc_id, quality)``."""
-    sample = training_rows.labelled(documents, labels, "quality", rows).select("label", "text").toArrow()
-    return train(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
+    return training_rows.fit(training_rows.labelled(documents, labels, "quality", rows), train)

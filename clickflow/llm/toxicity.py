@@ -89,5 +89,4 @@ def score(documents: DataFrame, model: recurrent.WindowClassifier, keep: tuple[s
 
 def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> recurrent.WindowClassifier:
     """Train on at most ``rows`` documents of ``labels(doc_id, toxic)``."""
-    sample = training_rows.labelled(documents, labels, "toxic", rows).select("label", "text").toArrow()
-    return train(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
+    return training_rows.fit(training_rows.labelled(documents, labels, "toxic", rows), train)

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.llm import (components, decontamination, line_dedup, line_quality, near_duplicates, quality_rules, recurrent,
                            text_arrays, toxicity, url_rules)
@@ -173,3 +174,13 @@ def test_gradients_and_learning(spark):
         small.p[name][at] -= 2e-3
         assert (above - small.gradients(*args)[0]) / 2e-3 == pytest.approx(g[at], rel=1e-2)
         small.p[name][at] += 1e-3
+
+
+def test_models_train_in_a_task(spark):
+    documents = frame(spark, ["all is well here " * 20, "BUY NOW!! $$$ " * 20] * 10 + [None, ""])
+    labels = spark.createDataFrame([(i, 1 - i % 2 if i < 20 else None) for i in range(22)], "doc_id long, quality int").withColumn("toxic", F.col("quality"))
+    scores = {r.doc_id: r.quality for r in line_quality.score(documents, line_quality.train_on(documents, labels)).collect()}
+    assert scores[0] > 0.5 > scores[1] and scores[20] == scores[21] == 0
+    for none in (labels.limit(0), labels.where("quality IS NULL")):
+        assert line_quality.score(documents, line_quality.train_on(documents, none)).where("quality > 0.01").count() == 0
+        assert toxicity.score(documents, toxicity.train_on(documents, none)).where("toxicity > 0.01").count() == 0

@@ -104,14 +104,16 @@ def starting_offsets_json(starts: DataFrame, topics: tuple[str, ...] | list[str]
     The table has one row per topic partition, so collecting it is bounded by
     the partition count.  Spark's Kafka source wants every partition of the
     subscribed topics in this JSON, so pass them all in ``known_partitions``:
-    those absent from the table start at the earliest offset (-2)."""
+    those absent from the table start at the earliest offset (-2).  With no
+    partition at all, as before the first archive, it is ``earliest``."""
     spec: dict[str, dict[str, int]] = {t: {} for t in topics}
     for row in starts.where(F.col("topic").isin(list(topics))).collect():
         spec[row["topic"]][str(row["partition"])] = int(row["next_offset"])
     for topic, parts in (known_partitions or {}).items():
         for p in parts:
             spec.setdefault(topic, {}).setdefault(str(p), -2)
-    return json.dumps({t: p for t, p in spec.items() if p})
+    spec = {t: p for t, p in spec.items() if p}
+    return json.dumps(spec) if spec else "earliest"
 
 
 def decoded(stream: DataFrame, columns: list[str]) -> DataFrame:

@@ -31,6 +31,7 @@ def test_start_offsets_filter_and_json(spark):
     kept = sorted((r.topic, r.offset) for r in topic.with_start_offsets(msgs, starts).collect())
     assert kept == [("weblogs-mobile", 5), ("weblogs-mobile", 6), ("weblogs-text", 100), ("weblogs-text", 101)]
     spec = json.loads(topic.starting_offsets_json(starts, known_partitions={"weblogs-mobile": [1]}))
+    assert topic.starting_offsets_json(starts.limit(0)) == "earliest"
     assert spec == {"weblogs-text": {"0": 100}, "weblogs-mobile": {"1": -2}}
 
 

@@ -13,10 +13,9 @@ def bucket_age_seconds(timestamp_hour: Column, as_of_ms: int) -> Column:
     return F.call_function("div", F.lit(as_of_ms) - timestamp_hour, F.lit(1000))
 
 
-def epoch_ms_to_timestamp(ts_ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp; null outside the representable range."""
-    in_range = ts_ms.between(F.lit(-62135596800000), F.lit(253402300799999))
-    return F.when(in_range, F.timestamp_millis(ts_ms))
+def clamped_timestamp(ts_ms: Column) -> Column:
+    """Epoch milliseconds to a timestamp; times outside the years 1 to 9999 become the nearest one inside."""
+    return F.timestamp_millis(F.greatest(F.least(ts_ms, F.lit(253402300799999)), F.lit(-62135596800000)))
 
 
 def epoch_ms_to_utc_date(ts_ms: Column) -> Column:

@@ -61,7 +61,8 @@ def topic_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_source_parallel(spark: SparkSession, tables_dir: str, readers: int = 3) -> DataFrame:
     """The topic read by several concurrent readers and merged."""
-    stream = topic.parallel_readers(spark, readers, mirror_path=_messages_path(tables_dir))
+    counts = topic.partition_counts(tables.load(spark, tables_dir, "weblog_messages"))
+    stream = topic.parallel_readers(spark, readers, counts, mirror_path=_messages_path(tables_dir))
     return _to_parquet(spark, topic.decoded(stream, ["topic", "partition", "offset"]), "topic-parallel")
 
 
@@ -123,9 +124,9 @@ def state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_totals_watermarked(spark: SparkSession, tables_dir: str, delay: str = "2 hours") -> DataFrame:
     """Running totals with an event-time watermark bounding their state."""
-    aggregate = totals.watermarked_totals(_events(spark, tables_dir), delay)
-    table = _run_into_table(spark, aggregate, "running-totals-watermarked")
-    return table.current().select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS)
+    aggregate = totals.watermarked_totals(_events(spark, tables_dir, keep=["timestamp"]), delay)
+    table = _run_into_table(spark, aggregate, "running-totals-watermarked", key=[*schemas.SERVING_KEY, "window_start"])
+    return totals.add_windows(table.current())
 
 
 def microbatch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,17 +195,18 @@ def stream_approx_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current().select(*schemas.SERVING_KEY, "approx_unique_visitors")
 
 
-def idle_state_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+def idle_state_expiry(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
     """Running totals per key and generation, a key's count restarting after
     120 idle minutes of message time.
 
     The stream keeps, per (product, hour) and two-hour bucket of message time,
     the first and last message time and the counters (a native streaming
     aggregate, upserted after every batch); generations and the expiry flag
-    are derived from those summaries, which is exact whatever order the
-    events arrive in."""
+    are derived from those summaries.  A bucket leaves the state ``delay``
+    after its end, so the result is exact whatever order events arrive in, as
+    long as none comes more than ``delay`` behind the newest message."""
     events = _events(spark, tables_dir, keep=["topic", "partition", "offset", "timestamp"])
-    summaries = windows.gap_bucket_summaries(events)
+    summaries = windows.gap_bucket_summaries(events, delay=delay)
     table = _run_into_table(spark, summaries, "idle-expiry", key=["product", "timestamp_hour", "gap_bucket"])
     current = table.current().drop("run_id", "batch_id")
     return windows.generations_from_summaries(current)

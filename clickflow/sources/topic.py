@@ -8,7 +8,9 @@ applied as a filter.
 
 from __future__ import annotations
 
+import functools
 import json
+import operator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,14 @@ TOPICS = ("weblogs-text", "weblogs-mobile")
 
 def read_topic(spark: SparkSession, *, mirror_path: str | None = None, bootstrap_servers: str | None = None,
                topics: tuple[str, ...] | list[str] = TOPICS, starting_offsets: str | None = None,
-               partitions: list[int] | None = None, max_offsets_per_trigger: int | None = None,
+               partitions: dict[str, list[int]] | None = None, max_offsets_per_trigger: int | None = None,
                max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """A streaming DataFrame of messages with the Kafka source's columns.
 
     ``starting_offsets`` is ``earliest`` by default, or Kafka's JSON form
-    (per topic and partition; -2 means earliest).  ``partitions`` restricts
-    the reader to those partition numbers of every topic, which is how
-    several readers split one topic between them."""
+    (per topic and partition; -2 means earliest).  ``partitions`` lists the
+    partition numbers to read of each topic, which is how several readers
+    split the topics between them."""
     if bootstrap_servers:
         reader = (
             spark.readStream.format("kafka")
@@ -37,8 +39,7 @@ def read_topic(spark: SparkSession, *, mirror_path: str | None = None, bootstrap
             .option("failOnDataLoss", "true")
         )
         if partitions is not None:
-            assignment = {t: list(partitions) for t in topics}
-            reader = reader.option("assign", json.dumps(assignment))
+            reader = reader.option("assign", json.dumps(partitions))
         else:
             reader = reader.option("subscribe", ",".join(topics))
         if max_offsets_per_trigger:
@@ -49,9 +50,11 @@ def read_topic(spark: SparkSession, *, mirror_path: str | None = None, bootstrap
     if mirror_path is None:
         raise ValueError("either bootstrap_servers or mirror_path is required")
     stream = _mirror_stream(spark, mirror_path, max_files_per_trigger)
-    stream = stream.where(F.col("topic").isin(list(topics)))
-    if partitions is not None:
-        stream = stream.where(F.col("partition").isin(list(partitions)))
+    if partitions is None:
+        stream = stream.where(F.col("topic").isin(list(topics)))
+    else:
+        assigned = [(F.col("topic") == t) & F.col("partition").isin(p) for t, p in partitions.items()]
+        stream = stream.where(functools.reduce(operator.or_, assigned, F.lit(False)))
     if starting_offsets and starting_offsets not in ("earliest", "latest"):
         stream = _apply_start_json(spark, stream, json.loads(starting_offsets))
     return stream
@@ -129,23 +132,31 @@ def union_topics(streams: list[DataFrame]) -> DataFrame:
     return out
 
 
-def parallel_readers(spark: SparkSession, readers: int = 3, partition_counts: dict[str, int] | None = None,
-                     **source) -> DataFrame:
-    """Read the topic with ``readers`` concurrent readers, each taking a
-    disjoint share of the partitions, and merge their streams.
-
-    Reader ``i`` takes the partitions whose number is ``i`` modulo
-    ``readers``.  With a broker each reader is its own consumer with an
-    ``assign`` list built from ``partition_counts``; on a mirror each reader
-    filters its partitions with a predicate pushed into the scan."""
-    streams = []
-    for i in range(readers):
-        if source.get("bootstrap_servers"):
-            if not partition_counts:
-                raise ValueError("partition_counts is required to assign partitions on a broker")
-            top = max(partition_counts.values())
-            streams.append(read_topic(spark, partitions=[p for p in range(top) if p % readers == i], **source))
-        else:
-            stream = read_topic(spark, **source)
-            streams.append(stream.where(F.pmod(F.col("partition"), F.lit(readers)) == F.lit(i)))
-    return union_topics(streams)
+def partition_counts(messages: DataFrame, topics: tuple[str, ...] | list[str] = TOPICS) -> dict[str, int]:
+    """Number of partitions of each topic in a batch of messages: one more than the highest seen."""
+    known = messages.where(F.col("topic").isin(list(topics)) & F.col("partition").isNotNull())
+    highest = known.groupBy("topic").agg(F.max("partition").alias("last"))
+    return {r["topic"]: r["last"] + 1 for r in highest.collect()}
+
+
+def assignments(counts: dict[str, int], readers: int) -> list[dict[str, list[int]]]:
+    """What each of ``readers`` readers reads: per topic, its share of the partition numbers.
+
+    Shares continue from topic to topic, so small topics do not all land on
+    the first reader.  Readers left without a partition are omitted."""
+    shares: list[dict[str, list[int]]] = [{} for _ in range(readers)]
+    every = [(topic, p) for topic, n in sorted(counts.items()) for p in range(n)]
+    for i, (topic, p) in enumerate(every):
+        shares[i % readers].setdefault(topic, []).append(p)
+    return [s for s in shares if s]
+
+
+def parallel_readers(spark: SparkSession, readers: int, counts: dict[str, int], **source) -> DataFrame:
+    """Read the topics of ``counts`` (topic to number of partitions) with
+    ``readers`` concurrent readers and merge their streams.
+
+    Each reader has an explicit list of partitions: a broker assigns it those,
+    a mirror's scan gets it as a pushed filter.  Without any partition, one
+    reader reads the whole source."""
+    shares = assignments(counts, readers) or [None]
+    return union_topics([read_topic(spark, partitions=share, **source) for share in shares])

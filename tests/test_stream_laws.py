@@ -49,12 +49,9 @@ def test_stream_visitor_estimates_within_error(spark, small_tables):
     assert s.n == exact.count() and s.close >= 0.95 * s.n and s.worst <= 0.2 and s.low >= 1
 
 
-def test_watermark_only_drops_events(spark, small_tables):
+def test_watermarked_totals_of_one_batch_are_exact(spark, small_tables):
     bounded = stream_views.running_totals_watermarked(spark, small_tables)
-    exact = {(r.product, r.timestamp_hour): r for r in activity.activity_by_product(_parsed(spark, small_tables)).collect()}
-    for r in bounded.collect():
-        e = exact[(r.product, r.timestamp_hour)]
-        assert r.purchase_count <= e.purchase_count and r.page_view_count <= e.page_view_count
+    assert rows(bounded) == rows(activity.activity_by_product(_parsed(spark, small_tables)))
 
 
 def test_preview_shows_stored_rows_at_most_once_each(spark, small_tables):

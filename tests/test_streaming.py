@@ -89,8 +89,56 @@ def test_idle_generations_split_only_after_more_than_the_gap(spark):
     assert [g.expired for g in gens] == [True, True, False]
 
 
+def _in_time_order(spark, tables_dir, parts):
+    """The topic mirror as ``parts`` files, each with the messages of a later stretch of time."""
+    folder = workspace.new_folder(spark, "ordered-topic")
+    messages = tables.load(spark, tables_dir, "weblog_messages")
+    first, last = messages.select(F.min(F.unix_millis("timestamp")), F.max(F.unix_millis("timestamp"))).first()
+    part = F.floor((F.unix_millis("timestamp") - first) * parts / (last - first + 1))
+    for i in range(parts):
+        messages.where(part == i).coalesce(1).write.parquet(f"{folder}/part={i}")
+    return folder
+
+
+def test_watermark_drops_only_events_later_than_the_delay(spark, small_tables):
+    folder = _in_time_order(spark, small_tables, 8)
+    root = workspace.new_folder(spark, "watermarked")
+    windowed = totals.watermarked_totals(parse.parse_messages(_stream(spark, folder), keep=["timestamp"]))
+    table = keyed.KeyedTable(spark, f"{root}/t", [*schemas.SERVING_KEY, "window_start"], windowed.schema)
+    q = runner.finish(totals.start_totals(windowed, table, f"{root}/ck"))
+    assert q.lastProgress["batchId"] >= 7
+    got = totals.add_windows(table.current())
+    parsed = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"), keep=["timestamp"])
+    in_time = parsed.where(F.unix_millis("timestamp") - F.col("ts_ms") <= 2 * 3_600_000)
+    counts = [F.sum(c).alias(c) for c in schemas.ACTIVITY_COUNTERS]
+    key = schemas.SERVING_KEY
+    at_least = activity.activity_by_product(in_time).select(*key, *[(-F.col(c)).alias(c) for c in schemas.ACTIVITY_COUNTERS])
+    at_most = activity.activity_by_product(parsed).select(*key, *[(-F.col(c)).alias(c) for c in schemas.ACTIVITY_COUNTERS])
+    over = got.unionByName(at_least).groupBy(*key).agg(*counts)
+    under = got.unionByName(at_most).groupBy(*key).agg(*counts)
+    for c in schemas.ACTIVITY_COUNTERS:
+        assert over.where(F.col(c) < 0).count() == 0
+        assert under.where(F.col(c) > 0).count() == 0
+
+
+def test_closed_gap_buckets_leave_the_state(spark, small_tables):
+    folder = _in_time_order(spark, small_tables, 5)
+    root = workspace.new_folder(spark, "gap-expiry")
+    keep = ["topic", "partition", "offset", "timestamp"]
+    summaries = windows.gap_bucket_summaries(parse.parse_messages(_stream(spark, folder), keep=keep), delay="2 hours")
+    table = keyed.KeyedTable(spark, f"{root}/t", ["product", "timestamp_hour", "gap_bucket"], summaries.schema)
+    q = runner.finish(totals.start_totals(summaries, table, f"{root}/ck"))
+    current = table.current().drop("run_id", "batch_id")
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] < current.count() / 5
+    batch = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"), keep=keep)
+    got = windows.generations_from_summaries(current)
+    assert rows(got) == rows(windows.idle_generations(batch).select(*got.columns))
 
 
+def test_readers_share_existing_partitions_only():
+    shares = topic.assignments({"a": 3, "b": 1}, 3)
+    assert shares == [{"a": [0], "b": [0]}, {"a": [1]}, {"a": [2]}]
+    assert topic.assignments({"a": 1}, 3) == [{"a": [0]}] and topic.assignments({}, 3) == []
 
 def test_streamed_gap_summaries_give_exact_generations_out_of_order(spark, small_tables):
     folder = _split_topic(spark, small_tables, 3)

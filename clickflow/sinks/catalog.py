@@ -3,11 +3,14 @@
 The serving tables are Parquet tables registered in the session catalog,
 partitioned by the write version and carrying their key and clustering order
 as table properties.  Writes go through ``KeyedTable`` on the table's
-location, so every write is a versioned upsert.
+location, so every write is a versioned upsert.  Beside each table, the view
+``<table>_current`` gives SQL users one row per key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import schemas
@@ -20,7 +23,6 @@ _SERVING_DDL = {
                             "add_to_cart_count BIGINT, page_view_count BIGINT",
     schemas.BATCH_VISITORS: "product STRING, timestamp_hour BIGINT, unique_visitors BIGINT",
 }
-_SMOKE_TABLE = "words"
 
 
 def _ident(name: str) -> str:
@@ -28,32 +30,49 @@ def _ident(name: str) -> str:
 
 
 def reset_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Drop the namespace with all its tables and create it again, empty."""
+    """Drop the namespace with all its tables and create it again, empty.
+
+    Files of dropped tables stay where they are for the owner of the folder to
+    delete; tables created afterwards never read them."""
     spark.sql(f"DROP DATABASE IF EXISTS {_ident(namespace)} CASCADE")
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE {_ident(namespace)}{where}")
 
 
 def create_serving_tables(spark: SparkSession, namespace: str, location: str) -> dict[str, str]:
-    """Declare the three serving tables and the smoke table under ``location``.
+    """Declare the three serving tables and their views of current rows under ``location``.
 
-    Each table's location is the ``versions`` area of a keyed table,
-    partitioned by (run_id, batch_id); its key and clustering order are
-    recorded in ``TBLPROPERTIES``.  Returns table name to keyed-table path."""
+    A new table gets a folder of its own, so it starts empty whatever an
+    earlier table of its name left there; a declared one is kept.  Each
+    table's location is the ``versions`` area of a keyed table, partitioned by
+    (run_id, batch_id); its key and clustering order are recorded in
+    ``TBLPROPERTIES``.  Returns table name to keyed-table path."""
     paths = {}
-    for name, columns in {**_SERVING_DDL, _SMOKE_TABLE: "word STRING, count INT"}.items():
-        path = f"{location.rstrip('/')}/{name}"
-        key = "word" if name == _SMOKE_TABLE else "product,timestamp_hour"
-        order = "" if name == _SMOKE_TABLE else ", 'clustering_order' = 'timestamp_hour DESC'"
+    for name, columns in _SERVING_DDL.items():
+        path = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_ident(namespace)}.{_ident(name)} "
             f"({columns}, run_id BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (run_id, batch_id) "
-            f"LOCATION '{path}/versions' TBLPROPERTIES ('primary_key' = '{key}'{order})"
+            f"LOCATION '{path}/versions' TBLPROPERTIES "
+            "('primary_key' = 'product,timestamp_hour', 'clustering_order' = 'timestamp_hour DESC')"
         )
-        paths[name] = path
+        table = keyed_table(spark, namespace, name)
+        paths[name] = table.path
+        _create_current_view(spark, namespace, name, table)
     return paths
 
 
+def _create_current_view(spark: SparkSession, namespace: str, name: str, table: KeyedTable) -> None:
+    """The view ``<name>_current``: each key's values from the latest version that wrote it."""
+    key = ", ".join(_ident(c) for c in table.key)
+    written = ", ".join(_ident(c) for c in ["run_id", "batch_id", *table.values])
+    values = ", ".join(f"_last.{_ident(c)}" for c in table.values)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_ident(namespace)}.{_ident(name + '_current')} AS SELECT {key}, {values} FROM "
+        f"(SELECT {key}, max(struct({written})) AS _last FROM {_ident(namespace)}.{_ident(name)} GROUP BY {key})"
+    )
+
+
 def keyed_table(spark: SparkSession, namespace: str, name: str) -> KeyedTable:
     """The ``KeyedTable`` behind a declared table, keyed by its properties."""
     full = f"{_ident(namespace)}.{_ident(name)}"

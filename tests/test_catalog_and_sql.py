@@ -18,14 +18,22 @@ def test_serving_namespace_tables_upsert_and_read(spark):
     root = workspace.new_folder(spark, "catalog")
     catalog.reset_namespace(spark, "serving_test", f"{root}/db")
     catalog.create_serving_tables(spark, "serving_test", f"{root}/tables")
-    catalog.insert_rows(spark, "serving_test", "words", [("bar", 20), ("foo", 10)])
-    catalog.insert_rows(spark, "serving_test", "words", [("foo", 11)], batch_id=1)
-    words = {r.word: r["count"] for r in catalog.current(spark, "serving_test", "words").collect()}
-    assert words == {"bar": 20, "foo": 11}
+    name = "batch_visitors_by_product"
+    catalog.insert_rows(spark, "serving_test", name, [("Acme,Tea", H0, 20), ("Zed,Rice", H0, 10)])
+    catalog.insert_rows(spark, "serving_test", name, [("Zed,Rice", H0, 11)], batch_id=1)
+    expected = {("Acme,Tea", H0, 20), ("Zed,Rice", H0, 11)}
+    current = catalog.current(spark, "serving_test", name)
+    assert {tuple(r) for r in current.select("product", "timestamp_hour", "unique_visitors").collect()} == expected
+    assert {tuple(r) for r in spark.sql(f"SELECT * FROM serving_test.{name}_current").collect()} == expected
+    catalog.create_serving_tables(spark, "serving_test", f"{root}/tables")
+    assert spark.table(f"serving_test.{name}_current").count() == 2
     props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES serving_test.batch_visitors_by_product").collect()}
     assert props["primary_key"] == "product,timestamp_hour"
     catalog.reset_namespace(spark, "serving_test", f"{root}/db2")
     assert spark.sql("SHOW TABLES IN serving_test").count() == 0
+    catalog.create_serving_tables(spark, "serving_test", f"{root}/tables")
+    assert catalog.current(spark, "serving_test", name).count() == 0
+    assert spark.table(f"serving_test.{name}_current").count() == 0
 
 
 def test_sql_views_equal_dataframe_views(spark, small_tables):

@@ -11,11 +11,6 @@ ADD_TO_CART = "add_to_cart"
 PAGE_VIEW = "page_view"
 
 
-def action_flag(action: Column, name: str) -> Column:
-    """1 when the action equals ``name`` exactly, else 0."""
-    return F.when(action == F.lit(name), 1).otherwise(0)
-
-
 def action_counts(action: Column | None = None) -> list[Column]:
     """The three exact-action counters as aggregate expressions (bigint).
 

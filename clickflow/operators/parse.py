@@ -56,13 +56,6 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
     )
 
 
-def decoded_messages(messages: DataFrame) -> DataFrame:
-    """Messages with ``line`` as the value decoded to text and a validity flag."""
-    return messages.withColumn("_utf8", weblog.is_utf8(F.col("value"))).withColumn(
-        "line", weblog.decode_utf8(F.col("value"))
-    )
-
-
 def parse_messages(messages: DataFrame, order: tuple[str, ...] = weblog.WIRE_ORDER,
                    keep: list[str] | None = None) -> DataFrame:
     """Typed events from topic messages: one row per well-formed message.

@@ -57,11 +57,6 @@ def _global_position(df: DataFrame, sort_col: str, name: str) -> DataFrame:
     )
 
 
-def top_k(ranked: DataFrame, k: int = 5) -> DataFrame:
-    """The first ``k`` ranked rows (all rows when fewer)."""
-    return ranked.where(F.col("rank") <= k).orderBy("rank")
-
-
 def top_by_score(scored: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best product hours by score without ranking everything:
     Spark plans this as a TakeOrderedAndProject, a per-task top-k then a merge."""

@@ -43,10 +43,6 @@ def current_all(history: DataFrame) -> DataFrame:
     return current_rows(history, ["target"] + SERVING_KEY, values)
 
 
-def _prefixed(df: DataFrame, prefix: str, columns: list[str]) -> list:
-    return [df[c].alias(f"{prefix}{c}") for c in columns]
-
-
 def join_full_key(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Pair each (product, hour) current in both views; measures prefixed."""
     s = speed.alias("s")

@@ -114,7 +114,7 @@ def state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last of the per-batch snapshots of every key's totals."""
     root = workspace.new_folder(spark, "state-snapshot")
     writer = totals.totals(_events(spark, tables_dir)).writeStream.outputMode("complete").foreachBatch(
-        totals.write_batches_by_id(f"{root}/snapshots")
+        totals.write_latest_snapshot(f"{root}/snapshots")
     )
     runner.run(writer, f"{root}/checkpoint")
     snapshots = _written_batches(spark, f"{root}/snapshots", _COUNTS_SCHEMA)

@@ -135,6 +135,15 @@ def test_closed_gap_buckets_leave_the_state(spark, small_tables):
     assert rows(got) == rows(windows.idle_generations(batch).select(*got.columns))
 
 
+def test_only_the_last_two_snapshots_stay(spark):
+    folder = workspace.new_folder(spark, "snapshots")
+    write = totals.write_latest_snapshot(folder)
+    for batch_id in (0, 1, 2, 2):
+        write(spark.range(batch_id + 1), batch_id)
+    kept = spark.read.parquet(folder).groupBy("batch_id").count().collect()
+    assert {tuple(r) for r in kept} == {(1, 2), (2, 3)}
+
+
 def test_readers_share_existing_partitions_only():
     shares = topic.assignments({"a": 3, "b": 1}, 3)
     assert shares == [{"a": [0], "b": [0]}, {"a": [1]}, {"a": [2]}]

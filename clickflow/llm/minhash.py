@@ -12,7 +12,6 @@ similarity, and the number of agreements concentrates as for independent hashes.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from clickflow.llm import text_arrays
 

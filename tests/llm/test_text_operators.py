@@ -120,6 +120,13 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
                    7: (texts[7], 0), 8: (texts[8], 0), 9: ("ends here", 1), 10: ("ends here", 0)}
 
 
+def test_repeats_go_whatever_parts_their_words(spark):
+    chinese, row = "今天天气很好我们去公园散步吧", "id\tname\tprice of the item"
+    texts = [f"{chinese}\n{row}\none two three four five", f"{chinese}\nnew", f"{row}\r\nnew", "one two three four five\r\nnew", "one\ttwo three four five\x0b\nnew"]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert got == {0: (texts[0], 0)} | {i: ("new", 1) for i in range(1, 5)}
+
+
 def test_url_rules(spark):
     rules = tuple(url_rules.site_rule(v, s) for v, s in (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/a")))
     urls = {None: ("", "", None, "allow"), "no url": ("", "", None, "allow"), "http://A.COM": ("a.com", "", None, "allow"),

@@ -127,6 +127,27 @@ def test_repeats_go_whatever_parts_their_words(spark):
     assert got == {0: (texts[0], 0)} | {i: ("new", 1) for i in range(1, 5)}
 
 
+def test_long_lines_go_despite_several_edits(spark):
+    rng = np.random.default_rng(7)
+    texts, expected = [], set()
+    for n in (40, 41, 59, 60, 106, 400):
+        base = list(rng.choice(WORDS, n))
+        texts.append(" ".join(base))
+        for edits in (n // 20, n // 20, n // 20 + 1):
+            # Evenly spread edits leave the shortest runs.
+            copy, places = base.copy(), [(k + 1) * n // (edits + 1) for k in range(edits)]
+            for i in places:
+                copy[i] = f"new{len(texts)}x{i}"
+            if edits > n // 20:
+                expected.add(len(texts))
+            texts.append(" ".join(copy))
+        expected.add(len(texts) - 4)
+        texts.append(" ".join(w for i, w in enumerate(base) if i not in (3, n // 2)))
+        if n in (40, 41):  # 38 and 39 words may have one edit only
+            expected.add(len(texts) - 1)
+    assert {r.doc_id for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()} == expected
+
+
 def test_url_rules(spark):
     rules = tuple(url_rules.site_rule(v, s) for v, s in (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/a")))
     urls = {None: ("", "", None, "allow"), "no url": ("", "", None, "allow"), "http://A.COM": ("a.com", "", None, "allow"),

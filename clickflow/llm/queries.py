@@ -47,7 +47,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without lines that an earlier document or line already has."""
-    return line_dedup.remove_repeated_lines(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    return line_dedup.remove_repeated_lines(load(spark, tables_dir, "documents").select("doc_id", "text"), min_words=1)
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

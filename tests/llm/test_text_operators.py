@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm import (components, decontamination, line_dedup, line_quality, near_duplicates, quality_rules, recurrent,
-                           text_arrays, toxicity, url_rules)
+from clickflow.llm import (components, decontamination, line_dedup, line_quality, near_duplicates, quality_rules, queries,
+                           recurrent, text_arrays, toxicity, url_rules)
 
 SCHEMA = "doc_id long, text string, url string, matches int"  # clashing and extra columns
 WORDS = [f"w{i}" for i in range(300)]
@@ -148,6 +148,12 @@ def test_long_lines_go_despite_several_edits(spark):
     assert {r.doc_id for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()} == expected
 
 
+def test_short_repeats_go_from_whole_tables(spark, tmp_path):
+    frame(spark, ["ends here\n}", "new\nends here", "}\n\n}\nnewer"]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.text, r.removed_lines) for r in queries.without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {0: ("ends here\n}", 0), 1: ("new", 1), 2: ("\nnewer", 2)}
+
+
 def test_url_rules(spark):
     rules = tuple(url_rules.site_rule(v, s) for v, s in (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/a")))
     urls = {None: ("", "", None, "allow"), "no url": ("", "", None, "allow"), "http://A.COM": ("a.com", "", None, "allow"),

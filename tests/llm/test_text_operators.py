@@ -154,6 +154,12 @@ def test_short_repeats_go_from_whole_tables(spark, tmp_path):
     assert got == {0: ("ends here\n}", 0), 1: ("new", 1), 2: ("\nnewer", 2)}
 
 
+def test_a_line_of_ten_words_goes_after_one_of_nine(spark):
+    nine, other = "a b c d e f g h i", "k l m n o p q r s"
+    texts = [nine, nine.replace("d", "d more"), other.replace("n", "n more"), other, nine.replace("c", "x")]
+    assert {r.doc_id for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()} == {0, 2, 3, 4}
+
+
 def test_url_rules(spark):
     rules = tuple(url_rules.site_rule(v, s) for v, s in (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/a")))
     urls = {None: ("", "", None, "allow"), "no url": ("", "", None, "allow"), "http://A.COM": ("a.com", "", None, "allow"),

@@ -2,7 +2,7 @@
 
 An item of ``n`` bytes may have ``n // 20`` edits.  It is split into one piece more than that, so
 each occurrence holds at least one piece unchanged.  Exact piece hits are found at every
-place of every text by comparing 16 bytes at a time; each hit is then verified by
+place of every text by comparing 16 bytes at a time, or 10 for items with shorter pieces; each hit is then verified by
 Myers' bit-parallel edit distance around the place where the item would lie.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import text_arrays
 
 BYTES_PER_EDIT = 20
-KEY_BYTES = 16
+KEY_BYTES = (16, 10)  # pieces have 10 bytes at least, those of items from 80 bytes on 16
 BLOCK_ITEMS = 50_000
 _FILTER_BITS = 20
 
@@ -56,65 +56,76 @@ def edit_distance_within(pattern: bytes, text: bytes) -> int:
     return best
 
 
-def _keys(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each place on."""
-    n = len(data) - KEY_BYTES + 1
+def _keys(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes, 8 to 16, from each place on."""
+    n = len(data) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    eight = np.ndarray((n + 8,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    eight = np.ndarray((n + width - 8,), "<u8", np.ascontiguousarray(data), strides=(1,))
     keys = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
     keys ^= keys >> np.uint64(29)
-    keys += eight[8:]
+    keys += eight[width - 8:]
     keys *= np.uint64(0xBF58476D1CE4E5B9)
     return keys
 
 
+class PieceTable:
+    """Pieces of items, by the hash of their first ``width`` bytes."""
+
+    def __init__(self, width: int, pieces: list[tuple[int, int, int]]):
+        keys, owners, starts = zip(*pieces, strict=True)
+        order = np.argsort(np.array(keys, np.uint64), kind="stable")
+        self.width, self.keys = width, np.array(keys, np.uint64)[order]
+        self.owners, self.starts = np.array(owners, np.int64)[order], np.array(starts, np.int64)[order]
+        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``data`` where pieces begin, and the range of those pieces in the table."""
+        keys = _keys(data, self.width)
+        at = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
+        low, high = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
+        return at[high > low], low[high > low], high[high > low]
+
+
 class ItemIndex:
-    """The pieces of a block of items, by the hash of their first 16 bytes."""
+    """A block of items and the tables of their pieces."""
 
     def __init__(self, items: list[tuple[int, str]]):
         data, offsets = normalise(*text_arrays.buffers(pa.array([t for _, t in items], pa.string())))
-        self.items, keys, owners, starts = [], [], [], []
+        self.items, tables = [], {width: [] for width in KEY_BYTES}
         for i, (item_id, _) in enumerate(items):
             text = data[offsets[i]:offsets[i + 1]].tobytes().rstrip()
             if len(text) < BYTES_PER_EDIT:
                 continue
             edits = len(text) // BYTES_PER_EDIT
-            pieces = min(edits + 1, len(text) // KEY_BYTES)
-            at = [len(text) * k // pieces for k in range(pieces)]
-            hashes = _keys(np.frombuffer(text, np.uint8))
-            keys += [hashes[a] for a in at]
-            owners += [len(self.items)] * pieces
-            starts += at
-            self.items.append((item_id, text, pieces - 1))
-        order = np.argsort(np.array(keys, np.uint64), kind="stable")
-        self.keys = np.array(keys, np.uint64)[order]
-        self.owners, self.starts = np.array(owners, np.int64)[order], np.array(starts, np.int64)[order]
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+            pieces = edits + 1
+            width = next(w for w in KEY_BYTES if w <= len(text) // pieces)
+            hashes = _keys(np.frombuffer(text, np.uint8), width)
+            tables[width] += [(hashes[a], len(self.items), a) for a in (len(text) * k // pieces for k in range(pieces))]
+            self.items.append((item_id, text, edits))
+        self.tables = [PieceTable(width, pieces) for width, pieces in tables.items() if pieces]
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         """``(row, item_id, edits)`` for each item that a row contains, from its first occurrence."""
         data, offsets = normalise(data, offsets)
-        keys = _keys(data)
-        at = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
-        low, high = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
-        at, low, high = at[high > low], low[high > low], high[high > low]
-        rows = np.searchsorted(offsets, at, "right") - 1
         found: dict[tuple[int, int], int] = {}
         tried: dict[tuple[int, bytes], int] = {}
-        for place, row, a, b in zip(at.tolist(), rows.tolist(), low.tolist(), high.tolist(), strict=True):
-            for k in range(a, b):
-                owner = int(self.owners[k])
-                if (row, owner) in found:
-                    continue
-                _, text, edits = self.items[owner]
-                begin = place - int(self.starts[k])
-                around = data[max(begin - edits, offsets[row]):min(begin + len(text) + edits, offsets[row + 1])].tobytes()
-                if (owner, around) not in tried:
-                    tried[owner, around] = 0 if text in around else edit_distance_within(text, around)
-                if tried[owner, around] <= edits:
-                    found[row, owner] = tried[owner, around]
+        for table in self.tables:
+            at, low, high = table.hits(data)
+            rows = np.searchsorted(offsets, at, "right") - 1
+            for place, row, a, b in zip(at.tolist(), rows.tolist(), low.tolist(), high.tolist(), strict=True):
+                for k in range(a, b):
+                    owner = int(table.owners[k])
+                    if (row, owner) in found:
+                        continue
+                    _, text, edits = self.items[owner]
+                    begin = place - int(table.starts[k])
+                    around = data[max(begin - edits, offsets[row]):min(begin + len(text) + edits, offsets[row + 1])].tobytes()
+                    if (owner, around) not in tried:
+                        tried[owner, around] = 0 if text in around else edit_distance_within(text, around)
+                    if tried[owner, around] <= edits:
+                        found[row, owner] = tried[owner, around]
         return [(row, self.items[owner][0], edits) for (row, owner), edits in sorted(found.items())]
 
 

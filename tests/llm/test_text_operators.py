@@ -111,6 +111,19 @@ def test_benchmark_items_are_found_despite_edits(spark, block_items):
     assert got == {0: [(0, 0)], 1: [(0, 2)], 2: [], 3: [], 4: [], 5: [(0, 0), (1, 0)], 6: [], 7: []}
 
 
+@pytest.mark.parametrize("size", [20, 25, 31, 40, 47, 60, 63, 64, 80, 99])
+def test_items_of_any_size_are_found_with_all_their_edits(size):
+    item = "".join(np.random.default_rng(size).choice(list("abcdefghij"), size))
+    index = decontamination.ItemIndex([(7, item)])
+    edits = size // 20
+    for n in (edits, edits + 1):
+        text = list(item)
+        for k in range(n):
+            text[(k + 1) * size // (n + 1)] = "#"
+        found = index.search(*text_arrays.buffers(pa.array(["", "before " + "".join(text) + " after"])))
+        assert found == ([(1, 7, edits)] if n == edits else [])
+
+
 def test_repeated_and_nearly_repeated_lines_go(spark):
     line = "one two three four five six seven eight nine ten eleven twelve"
     texts = [None, "", f"{line}\nends here", f" {line} \nnew words stand in this line", line.replace("six", "6"), line.replace(" nine", ""),

@@ -29,9 +29,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    copies = near_duplicates.near_duplicates(docs, SIMILARITY_PERCENT).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, as a doc_id can stand for several texts; of equal rows one stays.
+    """
+    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), SIMILARITY_PERCENT)
+    stays = (groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "doc_id").distinct(), "row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
+    return keyed.join(stays, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickflow.llm import (components, decontamination, line_dedup, line_quality, near_duplicates, quality_rules, queries,
                            recurrent, text_arrays, toxicity, url_rules)
 
@@ -61,6 +62,15 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).collect() == []
 
 
+def test_near_duplicates_go_by_row(spark):
+    a, b, c = (" ".join(WORDS[i:i + 40]) for i in (0, 50, 100))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, b), (5, None), (6, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert left.columns == documents.columns
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[0]) == [(1, a), (2, b), (3, c), (5, None), (6, "")]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     got = {r.node: r.component for r in components.connected(links).collect()}

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from clickflow import workspace
 from clickflow.llm import (decontamination, encoding, line_dedup, line_quality, near_duplicates, packing, quality_rules,
-                           token_store, toxicity, url_rules, warc)
+                           token_counts, token_store, toxicity, url_rules, warc, whitening)
 from clickflow.tables import load
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+MAX_TOKENS = 4096
 SITE_RULES = tuple(url_rules.site_rule(verdict, site) for verdict, site in (
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")))
 
@@ -85,3 +87,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = workspace.new_folder(spark, "warc")
     warc.write(load(spark, tables_dir, "pages"), folder)
     return warc.read(spark, folder, with_html=False)
+
+
+def document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and number of tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts.with_token_counts(load(spark, tables_dir, "documents"), encoding.tokenizer_file(PIECE_TOKENIZER))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whitened components of every embedding, one row each."""
+    embeddings = load(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(embeddings)
+    explained = F.lit([float(e) for e in model.explained] if model else []).cast("array<double>")
+    return (whitening.apply(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error")))

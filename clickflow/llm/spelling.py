@@ -5,7 +5,7 @@ words of one length, and every word searches the trees of its own length and of
 words found have nearly the same letters; their order is verified.
 
 The upper part of each tree deals the words out to cells, which tasks search on their own.  It comes from a sample of
-``SAMPLED_WORDS`` words, and these decide only how even the cells are: every word is in a cell, and asks all cells in its reach.
+about ``SAMPLED_WORDS`` words, and these decide only how even the cells are: every word is in a cell, and asks all cells in its reach.
 """
 
 from __future__ import annotations
@@ -153,11 +153,10 @@ def _search(cell: pa.Table) -> pa.Table:
 
 def near_words(counted: DataFrame) -> DataFrame:
     """``word, near, near_n`` for all pairs of words of ``counted(word, n)`` that are one edit apart, in both directions."""
-    total = counted.count()
+    share = min(SAMPLED_WORDS / max(counted.count(), 1), 1)
     sampled: dict[int, list[str]] = {}
-    for row in counted.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLED_WORDS).collect():
+    for row in counted.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) <= int(share * (1 << 30))).select("word").collect():
         sampled.setdefault(len(row["word"]), []).append(row["word"])
-    share = min(SAMPLED_WORDS / max(total, 1), 1)
     trees = {size: grow(letter_counts(_codes(words, size)), max(int(CELL_WORDS * share), 1)) for size, words in sampled.items() if size}
     trees = {size: _without_places(tree) for size, tree in trees.items() if isinstance(tree, list)}
     dealt = counted.where("word <> ''").select("word", F.col("n").cast("long").alias("n")).mapInArrow(

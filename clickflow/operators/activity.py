@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions import scores, weblog
+from clickflow.functions import scores, timefuncs, weblog
 
 KEY = ["product", "timestamp_hour"]
 
@@ -106,6 +106,58 @@ def resume_offsets(archive: DataFrame, offset_col: str = "UntilOffset") -> DataF
     )
 
 
+def conversion_by_day(hourly: DataFrame) -> DataFrame:
+    """Purchases per page view for each product and UTC day, from hourly
+    counts; 0 without page views."""
+    day = timefuncs.epoch_ms_to_utc_date(F.col("timestamp_hour"))
+    known = day.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date"))
+    daily = hourly.groupBy("product", F.when(known, day).alias("day")).agg(
+        *[F.sum(c).alias(c) for c in ("purchase_count", "page_view_count")])
+    ratio = F.when(F.col("page_view_count") == 0, F.lit(0.0)).otherwise(F.col("purchase_count") / F.col("page_view_count"))
+    return daily.withColumn("conversion", ratio)
+
+
+def start_positions(messages: DataFrame, archive: DataFrame) -> DataFrame:
+    """Where a fresh stream starts in every topic partition that has messages.
+
+    ``start_offset`` is where archiving stopped, kept between the earliest
+    offset and the latest (one past the last message).  ``backlog`` counts the messages from there on, ``lost`` the
+    offsets that the topic dropped before they were archived."""
+    archived = resume_offsets(archive).withColumnRenamed("next_offset", "archived_until")
+    # Every message at or after the start is one at or after the archive's end, so one pass finds both.
+    waiting = F.col("archived_until").isNull() | (F.col("offset") >= F.col("archived_until"))
+    found = (
+        messages.select("topic", "partition", "offset").join(F.broadcast(archived), ["topic", "partition"], "left")
+        .groupBy("topic", "partition", "archived_until")
+        .agg(F.min("offset").alias("earliest_offset"), (F.max("offset") + 1).alias("latest_offset"), F.count_if(waiting).alias("backlog"))
+    )
+    start = F.coalesce(F.greatest(F.least("archived_until", "latest_offset"), "earliest_offset"), "earliest_offset")
+    lost = F.greatest(F.coalesce(F.try_subtract(F.col("earliest_offset"), F.col("archived_until")), F.lit(0)), F.lit(0))
+    return found.select("topic", "partition", "earliest_offset", "latest_offset", "archived_until",
+                        F.when(F.col("archived_until").isNull(), F.col("earliest_offset")).otherwise(start).alias("start_offset"),
+                        "backlog", lost.cast("bigint").alias("lost"))
+
+
+def batch_lag(log: DataFrame, messages: DataFrame, block: int = 64) -> DataFrame:
+    """Per micro-batch of a speed layer's ``log``, its number of messages and
+    the time from the newest one to the trigger.
+
+    Offset ranges are matched by blocks of ``block`` offsets, an ordinary equi-join that
+    spreads a busy partition over all tasks; a wide range has a row per block it covers."""
+    log = log.distinct()
+    number = F.call_function("div", F.col("offset"), F.lit(block))
+    ranges = log.where("from_offset < until_offset").select(
+        "batch_id", "topic", "partition", "from_offset", "until_offset",
+        F.explode(F.sequence(F.call_function("div", F.col("from_offset"), F.lit(block)), F.call_function("div", F.col("until_offset") - 1, F.lit(block)))).alias("_block"))
+    read = messages.select("topic", "partition", "offset", "timestamp", number.alias("_block")).join(ranges, ["topic", "partition", "_block"]).where(
+        "offset >= from_offset AND offset < until_offset")
+    newest = read.groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"), F.max("timestamp").alias("newest_message"))
+    micros = F.unix_micros("triggered_at") - F.unix_micros("newest_message")
+    return log.groupBy("batch_id").agg(F.min("triggered_at").alias("triggered_at")).join(newest, "batch_id", "left").select(
+        "batch_id", "triggered_at", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"), "newest_message",
+        F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000)).alias("lag_ms"))
+
+
 def late_arrivals_by_hour(events: DataFrame) -> DataFrame:
     """Per hour bucket: events, events that reached the topic after their hour
     had ended, and the largest delay from event time to message time."""

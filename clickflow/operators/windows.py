@@ -69,28 +69,24 @@ def sliding_latest(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int
     )
 
 
-def gap_bucket_summaries(events: DataFrame, gap_ms: int = IDLE_GAP_MS, clock: str = "timestamp",
-                         delay: str | None = None) -> DataFrame:
+def gap_bucket_summaries(events: DataFrame, gap_ms: int = IDLE_GAP_MS, clock: str = "timestamp") -> DataFrame:
     """Per (product, hour) and ``gap_ms``-wide bucket of the ``clock``
     timestamp: first and last clock value, event count and exact-action
-    counts.  An ordinary aggregate, so it also runs as a streaming aggregate
-    whose state is one row per key and bucket.
-
-    With ``delay`` a stream's state holds open buckets only: a bucket that
-    ended ``delay`` before the newest clock value is final and leaves the
-    state, and events that come later still are dropped."""
+    counts.  Summaries of parts of the events add up by ``merge_summaries``."""
     gap_us = gap_ms * 1000
     micros = F.unix_micros(F.col(clock))
     bucket = F.call_function("div", micros - F.pmod(micros, F.lit(gap_us)), F.lit(gap_us))
-    keys = [F.col("product"), F.col("timestamp_hour"), bucket.alias("gap_bucket")]
-    if delay:
-        # The same bucket as a time window, which is what Spark can expire.
-        events = events.withWatermark(clock, delay)
-        keys.append(F.window(clock, f"{gap_ms} milliseconds").alias("_bucket_window"))
-    return events.groupBy(*keys).agg(
+    return events.groupBy("product", "timestamp_hour", bucket.alias("gap_bucket")).agg(
         F.min(clock).alias("first_seen"), F.max(clock).alias("last_seen"), F.count(F.lit(1)).alias("events"),
         *scores.action_counts(),
-    ).drop("_bucket_window")
+    )
+
+
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """One summary per (product, hour) and bucket from those of several parts."""
+    counters = ["events", "purchase_count", "add_to_cart_count", "page_view_count"]
+    return parts.groupBy("product", "timestamp_hour", "gap_bucket").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *[F.sum(c).alias(c) for c in counters])
 
 
 def generations_from_summaries(summaries: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:

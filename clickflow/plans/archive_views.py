@@ -91,6 +91,11 @@ def preview_sink(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
     return _archive(spark, tables_dir).limit(n)
 
 
+def conversion_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per page view for each product and UTC day."""
+    return activity.conversion_by_day(activity.activity_by_product(_archive(spark, tables_dir)))
+
+
 def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive events whose product is not exactly a line of the product
     master list, counted per product and hour: master-data drift.
@@ -173,6 +178,18 @@ SELECT timestamp_hour, referrer, action, prevPage, page, visitor, product, topic
 FROM weblog_archive
 """
 
+CONVERSION_BY_PRODUCT_SQL = """
+SELECT product, day, purchase_count, page_view_count,
+       CASE WHEN page_view_count = 0 THEN 0 ELSE purchase_count / page_view_count END::DOUBLE AS conversion
+FROM (
+    SELECT product, CASE WHEN timestamp_hour BETWEEN -62135596800000 AND 253402300799999
+                         THEN CAST(make_timestamp(timestamp_hour * 1000) AS DATE) END AS day,
+           count(*) FILTER (WHERE action = 'purchase')::BIGINT AS purchase_count,
+           count(*) FILTER (WHERE action = 'page_view')::BIGINT AS page_view_count
+    FROM weblog_archive GROUP BY ALL
+)
+"""
+
 UNKNOWN_PRODUCTS_SQL = """
 SELECT product, timestamp_hour, count(*)::BIGINT AS events
 FROM weblog_archive a

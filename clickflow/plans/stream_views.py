@@ -52,6 +52,17 @@ def resume_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.freeze_starts(spark, activity.resume_offsets(archive))
 
 
+def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The start position of every topic partition, and what is left to read."""
+    archive = archive_source.read_archive(spark, tables.table_path(tables_dir, "weblog_archive"))
+    return activity.start_positions(tables.load(spark, tables_dir, "weblog_messages"), archive)
+
+
+def speed_layer_live_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each micro-batch of the speed layer ran behind its newest message."""
+    return activity.batch_lag(tables.load(spark, tables_dir, "speed_batches"), tables.load(spark, tables_dir, "weblog_messages"))
+
+
 def topic_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic read from where archiving stopped; partitions the archive
     never saw are read from the earliest offset."""
@@ -103,6 +114,10 @@ _EVENTS_SCHEMA = ("topic string, partition int, offset long, FromOffset long, Un
                   "action string, prevPage string, page string, visitor string, product string, batch_id long")
 
 
+_SUMMARIES_SCHEMA = ("product string, timestamp_hour long, gap_bucket long, first_seen timestamp, last_seen timestamp, events long, "
+                     "purchase_count long, add_to_cart_count long, page_view_count long, batch_id long")
+
+
 def _written_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What the micro-batches of a finished stream wrote; no rows if there was no message."""
     if not workspace.path_exists(spark, path):
@@ -195,21 +210,27 @@ def stream_approx_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current().select(*schemas.SERVING_KEY, "approx_unique_visitors")
 
 
-def idle_state_expiry(spark: SparkSession, tables_dir: str, delay: str = "1 day") -> DataFrame:
+def idle_state_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals per key and generation, a key's count restarting after
-    120 idle minutes of message time.
+    120 idle minutes of message time."""
+    return windows.generations_from_summaries(idle_summaries(spark, message_stream(spark, tables_dir)))
+
 
-    The stream keeps, per (product, hour) and two-hour bucket of message time,
-    the first and last message time and the counters (a native streaming
-    aggregate, upserted after every batch); generations and the expiry flag
-    are derived from those summaries.  A bucket leaves the state ``delay``
-    after its end, so the result is exact whatever order events arrive in, as
-    long as none comes more than ``delay`` behind the newest message."""
-    events = _events(spark, tables_dir, keep=["topic", "partition", "offset", "timestamp"])
-    summaries = windows.gap_bucket_summaries(events, delay=delay)
-    table = _run_into_table(spark, summaries, "idle-expiry", key=["product", "timestamp_hour", "gap_bucket"])
-    current = table.current().drop("run_id", "batch_id")
-    return windows.generations_from_summaries(current)
+def idle_summaries(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Per (product, hour) and two-hour bucket of message time, the first and
+    last message time and the counters, over a whole stream.
+
+    Every micro-batch writes the summaries of its own messages, a replayed one in place of its
+    earlier ones, and they are merged when read.  So the stream keeps no state, and
+    the result is exact in whatever order messages arrive."""
+    root = workspace.new_folder(spark, "idle-expiry")
+    write = totals.write_batches_by_id(f"{root}/summaries")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write(windows.gap_bucket_summaries(parse.parse_messages(batch, keep=["timestamp"])), batch_id)
+
+    runner.run(messages.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
+    return windows.merge_summaries(_written_batches(spark, f"{root}/summaries", _SUMMARIES_SCHEMA))
 
 
 def speed_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +247,7 @@ def speed_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, input tables registered as views by name).  Stream
 # results do not depend on how the input is split into micro-batches.
 
-_PARSED_SQL = r"""
+PARSED_SQL = r"""
 (WITH decoded AS (
     SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS line
     FROM weblog_messages WHERE value IS NOT NULL
@@ -257,6 +278,28 @@ FROM weblog_messages m LEFT JOIN """ + _STARTS_SQL + """ s ON m.topic = s.topic
 WHERE s.next_offset IS NULL OR m."offset" >= s.next_offset
 """
 
+TOPIC_START_OFFSETS_SQL = """
+SELECT topic, "partition", earliest_offset, latest_offset, archived_until, start_offset,
+       (SELECT count(*) FROM weblog_messages m WHERE m.topic = p.topic AND m."partition" = p."partition" AND m."offset" >= start_offset) AS backlog,
+       greatest(coalesce(earliest_offset - archived_until, 0), 0) AS lost
+FROM (
+    SELECT m.*, s.next_offset AS archived_until,
+           CASE WHEN s.next_offset IS NULL THEN earliest_offset
+                ELSE greatest(least(s.next_offset, latest_offset), earliest_offset) END AS start_offset
+    FROM (SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") + 1 AS latest_offset FROM weblog_messages GROUP BY ALL) m
+    LEFT JOIN """ + _STARTS_SQL + """ s ON m.topic = s.topic AND m."partition" = s."partition"
+) p
+"""
+
+SPEED_LAYER_LIVE_LAG_SQL = """
+WITH log AS (SELECT DISTINCT * FROM speed_batches)
+SELECT batch_id, any_value(triggered_at) AS triggered_at, count(m."offset") AS messages, max(m."timestamp") AS newest_message,
+       floor((epoch_us(any_value(triggered_at)) - epoch_us(max(m."timestamp"))) / 1000)::BIGINT AS lag_ms
+FROM log l LEFT JOIN weblog_messages m
+  ON m.topic = l.topic AND m."partition" = l."partition" AND m."offset" >= l.from_offset AND m."offset" < l.until_offset
+GROUP BY batch_id
+"""
+
 TOPIC_SOURCE_PARALLEL_SQL = """
 SELECT topic, "partition", "offset", try(decode(value)) AS line FROM weblog_messages
 """
@@ -268,7 +311,7 @@ SELECT product, timestamp_hour,
        count(*) FILTER (WHERE action = 'purchase')::BIGINT AS purchase_count,
        count(*) FILTER (WHERE action = 'add_to_cart')::BIGINT AS add_to_cart_count,
        count(*) FILTER (WHERE action = 'page_view')::BIGINT AS page_view_count
-FROM """ + _PARSED_SQL + " GROUP BY product, timestamp_hour"
+FROM """ + PARSED_SQL + " GROUP BY product, timestamp_hour"
 
 RUNNING_TOTALS_UNBOUNDED_SQL = RUNNING_TOTALS_SQL
 STATE_SNAPSHOT_SQL = RUNNING_TOTALS_SQL
@@ -283,13 +326,13 @@ SELECT product, timestamp_hour,
        count(*) FILTER (WHERE action = 'purchase')::BIGINT AS purchase_count,
        count(*) FILTER (WHERE action = 'add_to_cart')::BIGINT AS add_to_cart_count,
        count(*) FILTER (WHERE action = 'page_view')::BIGINT AS page_view_count
-FROM """ + _PARSED_SQL + """ e LEFT JOIN """ + _STARTS_SQL + """ s ON e.topic = s.topic AND e."partition" = s."partition"
+FROM """ + PARSED_SQL + """ e LEFT JOIN """ + _STARTS_SQL + """ s ON e.topic = s.topic AND e."partition" = s."partition"
 WHERE s.next_offset IS NULL OR e."offset" >= s.next_offset
 GROUP BY product, timestamp_hour
 """
 
 IDLE_STATE_EXPIRY_SQL = """
-WITH e AS (SELECT * FROM """ + _PARSED_SQL + """),
+WITH e AS (SELECT * FROM """ + PARSED_SQL + """),
 marked AS (
     SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
                      OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > 7200000000 THEN 1 ELSE 0 END AS new_gen

@@ -90,6 +90,19 @@ COUNTER_WRITES_SCHEMA = T.StructType(
     ]
 )
 
+# The log a running speed layer keeps: the offsets each micro-batch read from
+# each topic partition, and when it was triggered.
+BATCH_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("triggered_at", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("from_offset", T.LongType()),
+        T.StructField("until_offset", T.LongType()),
+    ]
+)
+
 MASTER_LIST_SCHEMA = T.StructType(
     [T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())]
 )

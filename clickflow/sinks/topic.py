@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas
 from clickflow.functions import weblog
+from clickflow.sources.topic import end_offsets
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def publish(lines: DataFrame, topic: str, *, bootstrap_servers: str | None = Non
     ``acks=all``, so a message counts as sent only once every in-sync replica
     has it.  Without one the messages are appended to a Parquet topic mirror
     with the Kafka source's columns; partitions are assigned by hashing the
-    line and offsets are unique per partition but not contiguous."""
+    line, and offsets continue after the partition's last one, in rising order but
+    with gaps.  One publisher writes to a mirror at a time."""
     value = F.encode(F.concat(F.col("line"), F.lit("\n")), "UTF-8")
     if bootstrap_servers:
         (
@@ -40,12 +42,17 @@ def publish(lines: DataFrame, topic: str, *, bootstrap_servers: str | None = Non
         return
     if mirror_path is None:
         raise ValueError("either bootstrap_servers or mirror_path is required")
-    messages = lines.select(
+    partition = F.pmod(F.hash(F.col("line")), F.lit(mirror_partitions)).cast("int")
+    last = end_offsets(lines.sparkSession, mirror_path).where(F.col("topic") == topic).select("partition", "next_offset")
+    # One row per partition, read before the first new message is written.
+    ends = F.broadcast(lines.sparkSession.createDataFrame(last.collect(), "partition int, next_offset bigint"))
+    numbered = lines.select("line", partition.alias("partition"), F.monotonically_increasing_id().alias("number")).join(ends, "partition", "left")
+    messages = numbered.select(
         F.lit(None).cast("binary").alias("key"),
         value.alias("value"),
         F.lit(topic).alias("topic"),
-        F.pmod(F.hash(F.col("line")), F.lit(mirror_partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        "partition",
+        (F.coalesce("next_offset", F.lit(0)) + F.col("number")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )

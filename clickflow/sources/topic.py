@@ -24,11 +24,15 @@ TOPICS = ("weblogs-text", "weblogs-mobile")
 def read_topic(spark: SparkSession, *, mirror_path: str | None = None, bootstrap_servers: str | None = None,
                topics: tuple[str, ...] | list[str] = TOPICS, starting_offsets: str | None = None,
                partitions: dict[str, list[int]] | None = None, max_offsets_per_trigger: int | None = None,
-               max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, min_partitions: int | None = None,
+               start_record: str | None = None) -> DataFrame:
     """A streaming DataFrame of messages with the Kafka source's columns.
 
-    ``starting_offsets`` is ``earliest`` by default, or Kafka's JSON form
-    (per topic and partition; -2 means earliest).  ``partitions`` lists the
+    ``starting_offsets`` is ``earliest`` by default, ``latest``, or Kafka's
+    JSON form (per topic and partition; -2 means earliest).  A broker takes it
+    on a query's first start only.  A mirror's latest positions are looked up here, so
+    a query that will restart names a file for them in ``start_record``: later starts then read
+    on from the first one's positions.  ``partitions`` lists the
     partition numbers to read of each topic, which is how several readers
     split the topics between them."""
     if bootstrap_servers:
@@ -55,11 +59,24 @@ def read_topic(spark: SparkSession, *, mirror_path: str | None = None, bootstrap
     else:
         assigned = [(F.col("topic") == t) & F.col("partition").isin(p) for t, p in partitions.items()]
         stream = stream.where(functools.reduce(operator.or_, assigned, F.lit(False)))
-    if starting_offsets and starting_offsets not in ("earliest", "latest"):
+    if starting_offsets == "latest":
+        def latest() -> str:
+            return starting_offsets_json(end_offsets(spark, mirror_path), topics)
+
+        starting_offsets = workspace.recorded(spark, start_record, latest) if start_record else latest()
+    if starting_offsets and starting_offsets != "earliest":
         stream = _apply_start_json(spark, stream, json.loads(starting_offsets))
     return stream
 
 
+def end_offsets(spark: SparkSession, mirror_path: str) -> DataFrame:
+    """Per topic partition of a mirror, the offset that its next message gets."""
+    if not workspace.path_exists(spark, mirror_path):
+        return spark.createDataFrame([], "topic string, partition int, next_offset bigint")
+    messages = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(mirror_path)
+    return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
 def _mirror_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).option("maxFileAge", "36500d")  # skip no old file
     if max_files_per_trigger:

@@ -9,8 +9,12 @@ its committed offsets and state.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickflow import workspace
+
 # Spark's file source skips files a week older than the newest one unless told otherwise.
 ANY_AGE = "36500d"
 
@@ -49,23 +53,4 @@ def checkpoint_run_id(spark, checkpoints: str) -> int:
     Micro-batch ids restart with a new checkpoint, so each checkpoint folder
     gets its own run id: the time of its first start in epoch milliseconds,
     recorded in the folder and read back on every restart."""
-    import time
-
-    from clickflow import workspace
-
-    fs, marker = workspace.hadoop_fs(spark, f"{checkpoints.rstrip('/')}/run_id")
-    if fs.exists(marker):
-        stream = fs.open(marker)
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
-    run_id = time.time_ns() // 1_000_000
-    out = fs.create(marker, False)
-    try:
-        out.write(bytearray(str(run_id).encode("ascii")))
-    finally:
-        out.close()
-    return run_id
+    return int(workspace.recorded(spark, f"{checkpoints.rstrip('/')}/run_id", lambda: str(time.time_ns() // 1_000_000)))

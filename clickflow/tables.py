@@ -10,6 +10,7 @@ from clickflow import schemas
 _DECLARED: dict[str, StructType] = {
     "weblog_messages": schemas.MESSAGE_SCHEMA,
     "weblog_archive": schemas.LEGACY_ARCHIVE_SCHEMA,
+    "speed_batches": schemas.BATCH_LOG_SCHEMA,
     "log_lines": schemas.LOG_LINES_SCHEMA,
     "counter_writes": schemas.COUNTER_WRITES_SCHEMA,
     "product_list": schemas.MASTER_LIST_SCHEMA,

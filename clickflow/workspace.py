@@ -59,3 +59,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
+def recorded(spark: SparkSession, path: str, make) -> str:
+    """The text kept in the file ``path``: on the first call what ``make()``
+    returns, on every later one, after a restart too, what was kept then."""
+    fs, marker = hadoop_fs(spark, path)
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            jvm = spark.sparkContext._jvm
+            return jvm.java.lang.String(stream.readAllBytes(), "UTF-8")
+        finally:
+            stream.close()
+    text = make()
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    return text

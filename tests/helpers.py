@@ -3,7 +3,7 @@ import math
 
 import duckdb
 
-TABLES = ["weblog_messages", "weblog_archive", "log_lines", "counter_writes", "product_list", "referrer_list"]
+TABLES = ["weblog_messages", "weblog_archive", "log_lines", "speed_batches", "counter_writes", "product_list", "referrer_list"]
 
 
 def norm(v):

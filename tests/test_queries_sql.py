@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickflow.plans import archive_views, batch_layer, file_views, message_views, serving_views, stream_views
+from clickflow.plans import archive_views, batch_layer, file_views, message_views, serving_views, stream_views, visitor_views
 
 from .helpers import duck, rows
 
@@ -44,6 +44,12 @@ CASES = [
     (batch_layer.batch_full_recompute, batch_layer.BATCH_FULL_RECOMPUTE_SQL),
     (batch_layer.batch_layer_month_shift, batch_layer.BATCH_LAYER_MONTH_SHIFT_SQL),
     (batch_layer.batch_layer_from_files, batch_layer.BATCH_LAYER_FROM_FILES_SQL),
+    (archive_views.conversion_by_product, archive_views.CONVERSION_BY_PRODUCT_SQL),
+    (visitor_views.visitor_sessions, visitor_views.VISITOR_SESSIONS_SQL),
+    (visitor_views.purchase_attribution, visitor_views.PURCHASE_ATTRIBUTION_SQL),
+    (visitor_views.related_products, visitor_views.RELATED_PRODUCTS_SQL),
+    (stream_views.topic_start_offsets, stream_views.TOPIC_START_OFFSETS_SQL),
+    (stream_views.speed_layer_live_lag, stream_views.SPEED_LAYER_LIVE_LAG_SQL),
     (stream_views.topic_source, stream_views.TOPIC_SOURCE_SQL),
     (stream_views.topic_source_resume, stream_views.TOPIC_SOURCE_RESUME_SQL),
     (stream_views.topic_source_parallel, stream_views.TOPIC_SOURCE_PARALLEL_SQL),

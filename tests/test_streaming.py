@@ -121,18 +121,12 @@ def test_watermark_drops_only_events_later_than_the_delay(spark, small_tables):
         assert under.where(F.col(c) > 0).count() == 0
 
 
-def test_closed_gap_buckets_leave_the_state(spark, small_tables):
-    folder = _in_time_order(spark, small_tables, 5)
-    root = workspace.new_folder(spark, "gap-expiry")
-    keep = ["topic", "partition", "offset", "timestamp"]
-    summaries = windows.gap_bucket_summaries(parse.parse_messages(_stream(spark, folder), keep=keep), delay="2 hours")
-    table = keyed.KeyedTable(spark, f"{root}/t", ["product", "timestamp_hour", "gap_bucket"], summaries.schema)
-    q = runner.finish(totals.start_totals(summaries, table, f"{root}/ck"))
-    current = table.current().drop("run_id", "batch_id")
-    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] < current.count() / 5
-    batch = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"), keep=keep)
-    got = windows.generations_from_summaries(current)
-    assert rows(got) == rows(windows.idle_generations(batch).select(*got.columns))
+def test_idle_expiry_keeps_no_state(spark, small_tables):
+    got = stream_views.idle_summaries(spark, _stream(spark, _in_time_order(spark, small_tables, 5)))
+    root = got.inputFiles()[0].split("/summaries/")[0]
+    assert workspace.path_exists(spark, f"{root}/checkpoint/commits/4") and not workspace.path_exists(spark, f"{root}/checkpoint/state")
+    batch = parse.parse_messages(tables.load(spark, small_tables, "weblog_messages"), keep=["timestamp"])
+    assert rows(got) == rows(windows.gap_bucket_summaries(batch))
 
 
 def test_only_the_last_two_snapshots_stay(spark):

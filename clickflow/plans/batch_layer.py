@@ -20,7 +20,7 @@ from clickflow import schemas, tables, workspace
 from clickflow.functions import timefuncs
 from clickflow.operators import activity, filters
 from clickflow.sinks import archive as archive_sink
-from clickflow.sinks import keyed
+from clickflow.sinks import catalog, keyed
 from clickflow.sources import archive as archive_source
 from clickflow.streaming import speed_layer
 
@@ -36,10 +36,18 @@ BATCH_COLUMNS = ["product", "timestamp_hour", *schemas.ACTIVITY_COUNTERS, "uniqu
 
 @dataclass
 class BatchOutputs:
-    """Where a batch run publishes: the keyed tables' root and the copy."""
+    """Where a batch run publishes: the keyed tables' root and the copy.
 
-    serving_root: str
+    With a ``namespace`` the keyed tables are those declared there in the catalog."""
+
+    serving_root: str | None
     view_copy: str | None = None
+    namespace: str | None = None
+
+    def table(self, spark: SparkSession, name: str, schema) -> keyed.KeyedTable:
+        if self.namespace:
+            return catalog.keyed_table(spark, self.namespace, name)
+        return keyed.serving_table(spark, self.serving_root, name, schema)
 
 
 def publish(spark: SparkSession, view: DataFrame, outputs: BatchOutputs, run_id: int, daily: bool = False) -> None:
@@ -49,9 +57,9 @@ def publish(spark: SparkSession, view: DataFrame, outputs: BatchOutputs, run_id:
     try:
         act_schema = keyed.DAILY_ACTIVITY_TABLE_SCHEMA if daily else keyed.ACTIVITY_TABLE_SCHEMA
         vis_schema = keyed.DAILY_VISITORS_TABLE_SCHEMA if daily else keyed.VISITORS_TABLE_SCHEMA
-        keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_ACTIVITY, act_schema).upsert(
+        outputs.table(spark, schemas.BATCH_ACTIVITY, act_schema).upsert(
             view.select(*schemas.SERVING_KEY, *schemas.ACTIVITY_COUNTERS), run_id=run_id, batch_id=0)
-        keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_VISITORS, vis_schema).upsert(
+        outputs.table(spark, schemas.BATCH_VISITORS, vis_schema).upsert(
             view.select(*schemas.SERVING_KEY, "unique_visitors"), run_id=run_id, batch_id=0)
         if outputs.view_copy:
             archive_sink.write_partitioned_view(view, outputs.view_copy)
@@ -63,8 +71,8 @@ def read_published(spark: SparkSession, outputs: BatchOutputs, run_id: int, dail
     """The rows one run wrote to the two keyed tables, joined on the key."""
     act_schema = keyed.DAILY_ACTIVITY_TABLE_SCHEMA if daily else keyed.ACTIVITY_TABLE_SCHEMA
     vis_schema = keyed.DAILY_VISITORS_TABLE_SCHEMA if daily else keyed.VISITORS_TABLE_SCHEMA
-    act = keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_ACTIVITY, act_schema).history()
-    vis = keyed.serving_table(spark, outputs.serving_root, schemas.BATCH_VISITORS, vis_schema).history()
+    act = outputs.table(spark, schemas.BATCH_ACTIVITY, act_schema).history()
+    vis = outputs.table(spark, schemas.BATCH_VISITORS, vis_schema).history()
     mine = (F.col("run_id") == F.lit(run_id)) & (F.col("batch_id") == 0)
     joined = act.where(mine).drop("run_id", "batch_id").join(
         vis.where(mine).drop("run_id", "batch_id"), on=schemas.SERVING_KEY, how="full_outer")

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas, tables, workspace
 from clickflow.operators import ranking, serving
-from clickflow.sinks import keyed
+from clickflow.plans import batch_layer, stream_views
+from clickflow.sinks import catalog, keyed
+from clickflow.sources import topic
+from clickflow.streaming import speed_layer
 
 VISITOR_VALUES = ["unique_visitors"]
 ALL_VALUES = schemas.ACTIVITY_COUNTERS + VISITOR_VALUES
@@ -80,14 +83,38 @@ def _target_schema(target: str):
     return keyed.VISITORS_TABLE_SCHEMA if target == schemas.BATCH_VISITORS else keyed.ACTIVITY_TABLE_SCHEMA
 
 
-def _replay_into(spark: SparkSession, history: DataFrame, root: str, targets: list[str]) -> None:
-    """Apply every recorded write of ``targets`` to keyed tables under ``root``.
+def _versions_in_order(writes: DataFrame, parts: int) -> list[list[tuple[int, int]]]:
+    """The versions of a write history in order, cut into ``parts`` stretches.
 
-    Each (run_id, batch_id) version is one upsert; applying a version twice
-    overwrites its own partition with the same rows, so repeats are no-ops."""
+    One small row per write; the table gets a folder for each of them anyway."""
+    versions = sorted(tuple(r) for r in writes.select("run_id", "batch_id").distinct().collect())
+    size = -(-len(versions) // parts)
+    return [versions[i:i + size] for i in range(0, len(versions), size or 1)]
+
+
+def replay_writes(table: keyed.KeyedTable, writes: DataFrame, parts: int = 3, compact: bool = False) -> None:
+    """Apply recorded writes to a table in the order of their versions, each
+    stretch after the first together with the last write before it once more.
+
+    A repeated write replaces its own version with the same rows, so it
+    changes nothing.  With ``compact`` the table is compacted after every stretch but the last, while
+    writes still follow."""
+    version, repeated = F.struct("run_id", "batch_id"), None
+    stretches = _versions_in_order(writes, parts)
+    for stretch in stretches:
+        first, last = (F.struct(F.lit(r).cast("bigint").alias("run_id"), F.lit(b).cast("bigint").alias("batch_id")) for r, b in (repeated or stretch[0], stretch[-1]))
+        table.upsert(writes.where(version.between(first, last)))
+        repeated = stretch[-1]
+        if compact and stretch is not stretches[-1]:
+            table.compact()
+            table.delete_merged()
+
+
+def _replay_into(spark: SparkSession, history: DataFrame, root: str, targets: list[str], compact: bool = False) -> None:
+    """Apply every recorded write of ``targets`` to keyed tables under ``root``."""
     for target in targets:
         table = keyed.serving_table(spark, root, target, _target_schema(target))
-        table.upsert(history.where(F.col("target") == F.lit(target)))
+        replay_writes(table, history.where(F.col("target") == F.lit(target)), compact=compact)
 
 
 def _read_tables(spark: SparkSession, root: str, targets: list[str]) -> DataFrame:
@@ -133,6 +160,50 @@ def serving_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_tables(spark, compacted, targets)
 
 
+ALL_TARGETS = [schemas.STREAM_ACTIVITY, schemas.BATCH_ACTIVITY, schemas.BATCH_VISITORS]
+
+
+def serving_live_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all recorded writes in order, compacting each table in place while
+    writes still follow, and read the tables."""
+    root = workspace.new_folder(spark, "serving-live")
+    _replay_into(spark, _history(spark, tables_dir), root, ALL_TARGETS, compact=True)
+    return _read_tables(spark, root, ALL_TARGETS)
+
+
+# Complete totals of a product hour: the archive's counts plus what arrived since.
+COMPLETE_TOTALS = """
+SELECT product, timestamp_hour,
+       coalesce(b.purchase_count, 0) + coalesce(s.purchase_count, 0) AS purchase_count,
+       coalesce(b.add_to_cart_count, 0) + coalesce(s.add_to_cart_count, 0) AS add_to_cart_count,
+       coalesce(b.page_view_count, 0) + coalesce(s.page_view_count, 0) AS page_view_count,
+       unique_visitors
+FROM {namespace}.batch_activity_by_product_current b
+FULL OUTER JOIN {namespace}.stream_activity_by_product_current s USING (product, timestamp_hour)
+FULL OUTER JOIN {namespace}.batch_visitors_by_product_current v USING (product, timestamp_hour)
+"""
+
+
+def serving_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the serving tables with their data, declare them again, refill them
+    from the archive and the topic, and read complete totals in SQL."""
+    root = workspace.new_folder(spark, "rebuild")
+    namespace = "serving_" + root[-12:]
+    catalog.reset_namespace(spark, namespace, f"{root}/tables")
+    catalog.create_serving_tables(spark, namespace)
+    history = _history(spark, tables_dir)
+    for target in ALL_TARGETS:
+        catalog.keyed_table(spark, namespace, target).upsert(history.where(F.col("target") == target))
+    catalog.reset_namespace(spark, namespace, f"{root}/tables")
+    catalog.create_serving_tables(spark, namespace)
+
+    batch_layer.run_from_archive(spark, tables.table_path(tables_dir, "weblog_archive"), batch_layer.BatchOutputs(None, namespace=namespace))
+    messages = topic.with_start_offsets(stream_views.message_stream(spark, tables_dir), stream_views.resume_starts(spark, tables_dir))
+    paths = speed_layer.SpeedLayerPaths(f"{root}/archive", f"{root}/logs", f"{root}/checkpoints")
+    speed_layer.run_speed_layer(spark, messages, paths, table=catalog.keyed_table(spark, namespace, schemas.STREAM_ACTIVITY))
+    return spark.sql(COMPLETE_TOTALS.format(namespace=namespace))
+
+
 # Reference SQL (DuckDB, input tables registered as views by name).
 
 _CURRENT_SQL = """
@@ -207,3 +278,12 @@ SELECT target, product, timestamp_hour, purchase_count, add_to_cart_count, page_
 FROM (""" + _CURRENT_SQL + ") WHERE target IN ('batch_activity_by_product', 'batch_visitors_by_product')"
 
 SERVING_COMPACTION_SQL = SERVING_SCAN_SQL
+
+SERVING_LIVE_COMPACTION_SQL = SERVING_SCAN_SQL
+
+SERVING_REBUILD_SQL = """
+SELECT product, timestamp_hour,
+       coalesce(b.purchase_count, 0) + coalesce(s.purchase_count, 0) AS purchase_count,
+       coalesce(b.add_to_cart_count, 0) + coalesce(s.add_to_cart_count, 0) AS add_to_cart_count,
+       coalesce(b.page_view_count, 0) + coalesce(s.page_view_count, 0) AS page_view_count, b.unique_visitors
+FROM (""" + batch_layer.BATCH_FULL_RECOMPUTE_SQL + ") b FULL OUTER JOIN (" + stream_views.SPEED_LAYER_SQL + ") s USING (product, timestamp_hour)"

@@ -1,16 +1,14 @@
 """Catalog operations for the serving namespace.
 
-The serving tables are Parquet tables registered in the session catalog,
-partitioned by the write version and carrying their key and clustering order
+The serving tables are managed Parquet tables in the session catalog, so
+dropping one deletes its data.  They are partitioned by the write version and carry their key and clustering order
 as table properties.  Writes go through ``KeyedTable`` on the table's
-location, so every write is a versioned upsert.  Beside each table, the view
+location, so every write is a versioned upsert that SQL sees at once.  Beside each table, the view
 ``<table>_current`` gives SQL users one row per key.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import schemas
@@ -30,30 +28,27 @@ def _ident(name: str) -> str:
 
 
 def reset_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Drop the namespace with all its tables and create it again, empty.
-
-    Files of dropped tables stay where they are for the owner of the folder to
-    delete; tables created afterwards never read them."""
-    spark.sql(f"DROP DATABASE IF EXISTS {_ident(namespace)} CASCADE")
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE {_ident(namespace)}{where}")
+    """Drop all tables and views of the namespace, with the data of managed
+    tables, or create it if there is none; ``location`` is where new tables go."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(namespace)}" + (f" LOCATION '{location}'" if location else ""))
+    if location:
+        spark.sql(f"ALTER DATABASE {_ident(namespace)} SET LOCATION '{location}'")
+    views = {r["viewName"] for r in spark.sql(f"SHOW VIEWS IN {_ident(namespace)}").collect() if not r["isTemporary"]}
+    for name in [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {_ident(namespace)}").collect() if not r["isTemporary"]]:
+        spark.sql(f"DROP {'VIEW' if name in views else 'TABLE'} IF EXISTS {_ident(namespace)}.{_ident(name)}")
 
 
-def create_serving_tables(spark: SparkSession, namespace: str, location: str) -> dict[str, str]:
-    """Declare the three serving tables and their views of current rows under ``location``.
+def create_serving_tables(spark: SparkSession, namespace: str) -> dict[str, str]:
+    """Declare the three serving tables and their views of current rows.
 
-    A new table gets a folder of its own, so it starts empty whatever an
-    earlier table of its name left there; a declared one is kept.  Each
-    table's location is the ``versions`` area of a keyed table, partitioned by
+    A declared table is kept with its rows.  Each table is partitioned by
     (run_id, batch_id); its key and clustering order are recorded in
     ``TBLPROPERTIES``.  Returns table name to keyed-table path."""
     paths = {}
     for name, columns in _SERVING_DDL.items():
-        path = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_ident(namespace)}.{_ident(name)} "
-            f"({columns}, run_id BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (run_id, batch_id) "
-            f"LOCATION '{path}/versions' TBLPROPERTIES "
+            f"({columns}, run_id BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (run_id, batch_id) TBLPROPERTIES "
             "('primary_key' = 'product,timestamp_hour', 'clustering_order' = 'timestamp_hour DESC')"
         )
         table = keyed_table(spark, namespace, name)
@@ -67,9 +62,12 @@ def _create_current_view(spark: SparkSession, namespace: str, name: str, table:
     key = ", ".join(_ident(c) for c in table.key)
     written = ", ".join(_ident(c) for c in ["run_id", "batch_id", *table.values])
     values = ", ".join(f"_last.{_ident(c)}" for c in table.values)
+    source = f"SELECT {key}, {written} FROM {_ident(namespace)}.{_ident(name)}"
+    if folder := table.compacted_folder():
+        source += f" UNION ALL SELECT {key}, {written} FROM parquet.`{folder}`"
     spark.sql(
         f"CREATE OR REPLACE VIEW {_ident(namespace)}.{_ident(name + '_current')} AS SELECT {key}, {values} FROM "
-        f"(SELECT {key}, max(struct({written})) AS _last FROM {_ident(namespace)}.{_ident(name)} GROUP BY {key})"
+        f"(SELECT {key}, max(struct({written})) AS _last FROM ({source}) GROUP BY {key})"
     )
 
 
@@ -78,20 +76,23 @@ def keyed_table(spark: SparkSession, namespace: str, name: str) -> KeyedTable:
     full = f"{_ident(namespace)}.{_ident(name)}"
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
     location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect() if r["col_name"] == "Location"][0]
-    schema = spark.table(full).schema
-    root = location["data_type"].rstrip("/").removesuffix("/versions")
-    return KeyedTable(spark, root, props["primary_key"].split(","), schema)
+    return KeyedTable(spark, location["data_type"], props["primary_key"].split(","), spark.table(full).schema, full)
+
+
+def compact(spark: SparkSession, namespace: str, name: str, table: KeyedTable | None = None) -> None:
+    """Compact a declared table in place; its view reads the merged rows from then on."""
+    table = table or keyed_table(spark, namespace, name)
+    table.compact()
+    _create_current_view(spark, namespace, name, table)
 
 
 def insert_rows(spark: SparkSession, namespace: str, name: str, rows: list[tuple], run_id: int = 0,
                 batch_id: int = 0) -> None:
-    """Insert literal rows (key and value columns, in table order) as one
-    versioned write, then refresh the catalog's view of the table."""
+    """Insert literal rows (key and value columns, in table order) as one versioned write."""
     table = keyed_table(spark, namespace, name)
     columns = [f for f in table.schema.fields if f.name not in ("run_id", "batch_id")]
     df = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns))
     table.upsert(df, run_id=run_id, batch_id=batch_id)
-    spark.sql(f"MSCK REPAIR TABLE {_ident(namespace)}.{_ident(name)}")
 
 
 def current(spark: SparkSession, namespace: str, name: str) -> DataFrame:

@@ -1,19 +1,25 @@
 """Keyed serving tables on plain Parquet.
 
 Parquet has no MERGE, and a table cannot be rewritten while it is read.  A
-keyed table is therefore its write history.  Under ``versions/`` every write
-lands in its own ``run_id=<r>/batch_id=<b>`` partition, written with dynamic
-partition overwrite, so replaying a version replaces exactly what that
-version wrote and changes nothing else.  Under ``base/`` an optional
-compacted snapshot holds one row per key with the version that wrote it.
-Readers resolve the current row per key by the greatest version over both
-(see ``operators.serving.current_rows``).  Compaction writes the current rows
-as the base of a new location, so later writes there still win over them.
+keyed table is therefore its write history.  Every write lands in its own
+``run_id=<r>/batch_id=<b>`` partition, written with dynamic partition
+overwrite, so replaying a version replaces exactly what that version wrote
+and changes nothing else.  Readers resolve the current row per key by the
+greatest version (see ``operators.serving.current_rows``).
+
+Compaction keeps reads fast while writers continue.  It writes one row per
+key, with the version that wrote it, to a new folder under ``_merged``, and then
+adds a numbered list that names the folder and the versions in it.  A reader takes the
+newest list once and reads that folder and all versions that are not on
+the list, so it sees the same rows before, during and after.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,19 +28,25 @@ from clickflow.operators.serving import VERSION, current_rows
 
 
 class KeyedTable:
-    """A table with declared key columns and last-write-wins reads."""
+    """A table with declared key columns and last-write-wins reads.
+
+    ``registered`` names the table in the catalog that has ``path`` as its
+    location; every write then registers its partitions there."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType, registered: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.versions_path = f"{self.path}/versions"
-        self.base_path = f"{self.path}/base"
+        self.base_path = f"{self.path}/_base"
+        self.lists_path = f"{self.path}/_lists"
         self.key = list(key)
+        self.registered = registered
         self.values = [f.name for f in schema.fields if f.name not in key and f.name not in VERSION]
         self.schema = T.StructType(
             [f for f in schema.fields if f.name not in VERSION]
             + [T.StructField("run_id", T.LongType()), T.StructField("batch_id", T.LongType())]
         )
+        self._written: set[tuple[int, int]] = set()
+        self._merged: list[str] = []
 
     def upsert(self, rows: DataFrame, run_id: int | None = None, batch_id: int | None = None) -> None:
         """Write ``rows`` as the version (run_id, batch_id).
@@ -48,33 +60,56 @@ class KeyedTable:
             # task writes a contiguous run of versions (few files per version)
             # while a large version still spreads over several tasks.
             versioned = rows.select(*cols, F.col("run_id").cast("bigint"), F.col("batch_id").cast("bigint"))
+            versions = {tuple(r) for r in versioned.select(*VERSION).distinct().collect()}
             versioned = versioned.repartitionByRange("run_id", "batch_id", *self.key)
         else:
             # One version: a streaming aggregate's output has one partition
             # per state-store partition, so let adaptive execution coalesce it
             # into a few well-sized files.
+            versions = {(int(run_id), int(batch_id))}
             versioned = rows.select(*cols, F.lit(int(run_id)).cast("bigint").alias("run_id"),
                                     F.lit(int(batch_id)).cast("bigint").alias("batch_id")).hint("rebalance")
         (
             versioned.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "batch_id")
-            .parquet(self.versions_path)
+            .parquet(self.path)
         )
+        self._written |= versions
+        if self.registered and versions:
+            # A version without rows has no folder of its own; registering it makes an empty one.
+            named = " ".join(f"PARTITION (run_id = {r}, batch_id = {b})" for r, b in sorted(versions))
+            self.spark.sql(f"ALTER TABLE {self.registered} ADD IF NOT EXISTS {named}")
+            self.spark.catalog.refreshTable(self.registered)
+
+    def _newest_list(self) -> tuple[int, dict]:
+        """The newest compaction: its folder, and its versions as runs of
+        consecutive batch ids ``[run_id, first, last]``."""
+        number, text = workspace.newest_list(self.spark, self.lists_path)
+        return number, json.loads(text) if text else {"folder": None, "versions": []}
+
+    def compacted_folder(self) -> str | None:
+        """Where the newest compaction keeps its rows."""
+        folder = self._newest_list()[1]["folder"]
+        return folder and f"{self.path}/{folder}"
+
+    def _versions(self, merged: dict) -> DataFrame:
+        """The rows of all versions that a compaction does not hold."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        return rows.where(~_among(merged["versions"])) if merged["versions"] else rows
 
     def history(self) -> DataFrame:
-        """Every row written (and the compacted base), with its version;
-        empty when nothing was ever written."""
-        parts = [
-            self.spark.read.schema(self.schema).parquet(p)
-            for p in (self.base_path, self.versions_path)
-            if workspace.path_exists(self.spark, p)
-        ]
-        if not parts:
+        """Every row written, or compacted, with its version; empty when
+        nothing was ever written."""
+        return self._history(self._newest_list()[1])
+
+    def _history(self, merged: dict) -> DataFrame:
+        if not workspace.path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        out = parts[0].select(*self.schema.fieldNames())
-        for extra in parts[1:]:
-            out = out.unionByName(extra.select(*self.schema.fieldNames()))
+        out = self._versions(merged)
+        for folder in (self.base_path, merged["folder"] and f"{self.path}/{merged['folder']}"):
+            if folder and workspace.path_exists(self.spark, folder):
+                out = out.unionByName(self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.fieldNames()))
         return out
 
     def write_base(self, current: DataFrame) -> None:
@@ -94,6 +129,65 @@ class KeyedTable:
         compacted.write_base(self.current())
         return compacted
 
+    def compact(self) -> None:
+        """Shrink what was written so far to one row per key, in place, while
+        writers and readers go on.  One compaction runs at a time.
+
+        Versions that arrive meanwhile are on no list and stay as they are."""
+        if not workspace.path_exists(self.spark, self.path):
+            return
+        number, merged = self._newest_list()
+        versions = self._versions(merged).select(*VERSION).distinct()
+        # Consecutive batch ids less their places in order are all the same.
+        in_order = Window.partitionBy("run_id").orderBy("batch_id")
+        groups = versions.withColumn("_group", F.col("batch_id") - F.row_number().over(in_order)).groupBy("run_id", "_group").agg(
+            F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        new = [[r["run_id"], r["first"], r["last"]] for r in groups.collect()]
+        if not new:
+            return
+        rows = self._versions(merged).where(_among(new))
+        if merged["folder"]:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/{merged['folder']}"))
+        folder = f"_merged/{number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        current_rows(rows, self.key, self.values).select(*self.schema.fieldNames()).hint("rebalance").write.parquet(f"{self.path}/{folder}")
+        workspace.add_list(self.spark, self.lists_path, number + 1, json.dumps({"folder": folder, "versions": _joined([*merged["versions"], *new])}))
+        self._merged.append(folder)
+
+    def delete_merged(self) -> int:
+        """Delete the files that the newest compaction made superfluous and
+        this object wrote; call it once no reader from before it is left.
+
+        Returns how many folders went.  What other writers wrote stays for them to delete."""
+        merged = self._newest_list()[1]
+        versions = {v for v in self._written if any(run == v[0] and first <= v[1] <= last for run, first, last in merged["versions"])}
+        folders = [f"run_id={run}/batch_id={batch}" for run, batch in sorted(versions)] + [f for f in self._merged if f != merged["folder"]]
+        if self.registered and versions:
+            named = ", ".join(f"PARTITION (run_id = {r}, batch_id = {b})" for r, b in sorted(versions))
+            self.spark.sql(f"ALTER TABLE {self.registered} DROP IF EXISTS {named}")
+        for folder in folders:
+            fs, path = workspace.hadoop_fs(self.spark, f"{self.path}/{folder}")
+            fs.delete(path, True)
+        self._written -= versions
+        self._merged = [f for f in self._merged if f == merged["folder"]]
+        return len(folders)
+
+
+def _among(ranges: list[list[int]]) -> Column:
+    """Whether a row's version lies in one of the ranges; prunes partitions."""
+    known = F.from_json(F.lit(json.dumps([{"run": r, "first": a, "last": b} for r, a, b in ranges])), "array<struct<run: long, first: long, last: long>>")
+    return F.exists(known, lambda v: (v["run"] == F.col("run_id")) & F.col("batch_id").between(v["first"], v["last"]))
+
+
+def _joined(ranges: list[list[int]]) -> list[list[int]]:
+    """Ranges ``[run, first, last]`` with those that follow on each other made one."""
+    out: list[list[int]] = []
+    for run, first, last in sorted(ranges):
+        if out and out[-1][0] == run and first <= out[-1][2] + 1:
+            out[-1][2] = max(out[-1][2], last)
+        else:
+            out.append([run, first, last])
+    return out
+
 
 def serving_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> KeyedTable:
     """The keyed table ``name`` under ``root``, keyed by product and hour."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from clickflow import schemas, workspace
 from clickflow.functions import weblog
+from clickflow.sources import archive_files
 
 
 def read_archive(spark: SparkSession, path: str, schema: StructType = schemas.LEGACY_ARCHIVE_SCHEMA) -> DataFrame:
@@ -15,10 +16,15 @@ def read_archive(spark: SparkSession, path: str, schema: StructType = schemas.LE
 
     Only an absent path reads as empty (with the declared columns); any other
     read error fails the job.  On a partitioned archive, filters on topic,
-    partition or timestamp_hour prune folders."""
+    partition or timestamp_hour prune folders.  Where small files were merged,
+    each event is read from the merged files or the old ones, never from both."""
     if not workspace.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    version = archive_files.newest_version(spark, path)
+    if version.number:
+        chosen = {base: [name for name, _ in listed] for base, listed in archive_files.files(spark, path, version).items()}
+        return archive_files.read_files(spark, path, schema, chosen)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def numeric_offsets(archive: DataFrame) -> DataFrame:

@@ -79,3 +79,22 @@ def recorded(spark: SparkSession, path: str, make) -> str:
     finally:
         out.close()
     return text
+
+
+def newest_list(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number and text of the newest of the lists in ``folder``; 0 and None without any."""
+    if not path_exists(spark, folder):
+        return 0, None
+    fs, jpath = hadoop_fs(spark, folder)
+    names = [s.getPath().getName().removesuffix(".json") for s in fs.listStatus(jpath)]
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    return number, recorded(spark, f"{folder}/{number:08d}.json", str) if number else None
+
+
+def add_list(spark: SparkSession, folder: str, number: int, text: str) -> None:
+    """Add a list that all readers see from one moment on, when its file is renamed."""
+    fs, target = hadoop_fs(spark, f"{folder}/{number:08d}.json")
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    recorded(spark, draft, lambda: text)
+    if fs.exists(target) or not fs.rename(hadoop_fs(spark, draft)[1], target):
+        raise RuntimeError(f"{target} exists: two merges ran at once")

@@ -17,7 +17,7 @@ H0 = 1704067200000
 def test_serving_namespace_tables_upsert_and_read(spark):
     root = workspace.new_folder(spark, "catalog")
     catalog.reset_namespace(spark, "serving_test", f"{root}/db")
-    catalog.create_serving_tables(spark, "serving_test", f"{root}/tables")
+    catalog.create_serving_tables(spark, "serving_test")
     name = "batch_visitors_by_product"
     catalog.insert_rows(spark, "serving_test", name, [("Acme,Tea", H0, 20), ("Zed,Rice", H0, 10)])
     catalog.insert_rows(spark, "serving_test", name, [("Zed,Rice", H0, 11)], batch_id=1)
@@ -25,13 +25,21 @@ def test_serving_namespace_tables_upsert_and_read(spark):
     current = catalog.current(spark, "serving_test", name)
     assert {tuple(r) for r in current.select("product", "timestamp_hour", "unique_visitors").collect()} == expected
     assert {tuple(r) for r in spark.sql(f"SELECT * FROM serving_test.{name}_current").collect()} == expected
-    catalog.create_serving_tables(spark, "serving_test", f"{root}/tables")
+    catalog.create_serving_tables(spark, "serving_test")
     assert spark.table(f"serving_test.{name}_current").count() == 2
     props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES serving_test.batch_visitors_by_product").collect()}
     assert props["primary_key"] == "product,timestamp_hour"
+    old = catalog.keyed_table(spark, "serving_test", name)
+    # A write through the table alone, as a stream does, is seen by SQL at once, and also after a compaction.
+    old.upsert(spark.createDataFrame([("New", H0, 5)], "product string, timestamp_hour bigint, unique_visitors bigint"), run_id=1, batch_id=0)
+    expected |= {("New", H0, 5)}
+    assert {tuple(r) for r in spark.sql(f"SELECT * FROM serving_test.{name}_current").collect()} == expected
+    catalog.compact(spark, "serving_test", name, old)
+    assert old.delete_merged() > 0
+    assert {tuple(r) for r in spark.sql(f"SELECT * FROM serving_test.{name}_current").collect()} == expected
     catalog.reset_namespace(spark, "serving_test", f"{root}/db2")
-    assert spark.sql("SHOW TABLES IN serving_test").count() == 0
-    catalog.create_serving_tables(spark, "serving_test", f"{root}/tables")
+    assert spark.sql("SHOW TABLES IN serving_test").count() == 0 and not workspace.path_exists(spark, old.path)
+    catalog.create_serving_tables(spark, "serving_test")
     assert catalog.current(spark, "serving_test", name).count() == 0
     assert spark.table(f"serving_test.{name}_current").count() == 0
 

@@ -33,6 +33,8 @@ CASES = [
     (serving_views.stream_upsert_sink, serving_views.STREAM_UPSERT_SINK_SQL),
     (serving_views.batch_upsert_sink, serving_views.BATCH_UPSERT_SINK_SQL),
     (serving_views.serving_compaction, serving_views.SERVING_COMPACTION_SQL),
+    (serving_views.serving_live_compaction, serving_views.SERVING_LIVE_COMPACTION_SQL),
+    (serving_views.serving_rebuild, serving_views.SERVING_REBUILD_SQL),
     (file_views.text_scan, file_views.TEXT_SCAN_SQL),
     (file_views.master_data_scan, file_views.MASTER_DATA_SCAN_SQL),
     (file_views.text_sink, file_views.TEXT_SINK_SQL),

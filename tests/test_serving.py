@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from clickflow import workspace
 from clickflow.operators import serving
+from clickflow.plans import serving_views
 from clickflow.sinks import keyed
 
 H0 = 1704067200000
@@ -89,3 +90,40 @@ def test_conflicting_rows_of_one_version_resolve_the_same_way_everywhere(spark):
     for parts in (1, 3):
         got = serving.current_rows(history.repartition(parts), ["product", "timestamp_hour"], values).collect()
         assert [tuple(r) for r in got] == [("A", H0, 2, 0, 5, 0, 1)]
+
+
+def test_compaction_in_place_while_writes_go_on(spark):
+    t = _table(spark)
+    t.compact()
+    for batch in range(4):
+        t.upsert(_rows(spark, ("A", H0, batch, 0, 0), (f"B{batch}", H0, None, 0, 0)), run_id=0, batch_id=batch)
+    writer = keyed.KeyedTable(spark, t.path, t.key, t.schema)
+    writer.upsert(_rows(spark, ("A", H0, 9, 0, 0)), run_id=2, batch_id=7)
+    running, before = t.current(), _current(t)
+    t.compact()
+    assert _current(t) == before == {(r.product, r.timestamp_hour): (r.purchase_count, r.run_id, r.batch_id) for r in running.collect()}
+    assert t.history().count() == 5
+    writer.upsert(_rows(spark, ("A", H0, 3, 0, 0), ("B3", H0, None, 0, 0)), run_id=0, batch_id=3)
+    assert _current(t) == before and t.history().count() == 5
+    # The four versions that this table wrote go, the writer's own ones stay.
+    assert t.delete_merged() == 4 and workspace.path_exists(spark, f"{t.path}/run_id=2/batch_id=7")
+    writer.upsert(_rows(spark, ("C", H0, 1, 0, 0)), run_id=2, batch_id=6)
+    t.upsert(_rows(spark, ("A", H0, 4, 0, 0)), run_id=0, batch_id=4)
+    expected = before | {("C", H0): (1, 2, 6)}
+    assert _current(t) == expected
+    t.compact()
+    assert _current(t) == expected and t.delete_merged() == 2 and _current(t) == expected
+    assert keyed._joined([[2, 7, 7], [0, 0, 3], [2, 6, 6], [0, 4, 4], [0, 6, 6]]) == [[0, 0, 4], [0, 6, 6], [2, 6, 7]]
+
+
+def test_writes_apply_in_order_and_repeats_change_nothing(spark):
+    schema = "product string, timestamp_hour bigint, purchase_count bigint, add_to_cart_count bigint, page_view_count bigint, run_id bigint, batch_id bigint"
+    writes = spark.createDataFrame([(p, H0, 10 * r + b, None, 0, r, b) for r in (1, 2, 10) for b in (0, 1, 2, 10) for p in ("A", f"B{b}")], schema)
+    for compact in (False, True):
+        t = _table(spark)
+        serving_views.replay_writes(t, writes, parts=5, compact=compact)
+        assert _current(t) == {("A", H0): (110, 10, 10)} | {(f"B{b}", H0): (100 + b, 10, b) for b in (0, 1, 2, 10)}
+        assert t.history().count() == (24 if not compact else 5 + 3 * 2)
+        before = t.current().collect()
+        serving_views.replay_writes(t, writes.where("run_id = 2"))
+        assert sorted(t.current().collect()) == sorted(before)

@@ -8,6 +8,7 @@ be cut in these places and its parts encoded alone; the ids are the same as for
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +36,8 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Strings of special tokens may span the places where a text is cut, so texts with the start of one are encoded whole.
+        self.marks = {t.content[:2].encode() for t in self.tokenizer.get_added_tokens_decoder().values()}
         self._clear()
 
     def _clear(self) -> None:
@@ -70,7 +72,7 @@ class Encoder:
             cut = np.zeros(len(data) + 1, bool)
             cut[1:-1] = (blank[1:] & ~blank[:-1]) | (_closes[data[1:]] & _letter[data[:-1]])
             cut[offsets[:-1]] = True
-            whole = self._rows_with_wide_blanks(data, offsets)
+            whole = np.union1d(self._rows_with_wide_blanks(data, offsets), self._rows_with_marks(data, offsets))
             starts = np.flatnonzero(cut[:-1])
             rows = np.searchsorted(offsets, starts, "right") - 1
             plain = ~np.isin(rows, whole)
@@ -92,6 +94,11 @@ class Encoder:
             out[inner] = ids
             yield row, out, bounds
 
+    def _rows_with_marks(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        text = data.tobytes()
+        at = [m.start() for mark in self.marks for m in re.finditer(re.escape(mark), text)]
+        return np.unique(np.searchsorted(offsets, np.array(at, np.int64), "right") - 1)
+
     @staticmethod
     def _rows_with_wide_blanks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         at = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))

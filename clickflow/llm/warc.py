@@ -1,7 +1,7 @@
 """Write web pages as WARC files and read them back.
 
-Pages are range-sorted, so equal input gives equal files.  Each task writes its range in files
-that are closed at a compressed size.  A payload that an earlier page already has is stored once; the later
+Pages are sorted and cut into ranges of page ids by exact counts, and each range is written on its own, so equal input gives equal files however
+many tasks there are.  Files are closed at a compressed size.  A payload that an earlier page already has is stored once; the later
 pages become revisit records that name the first page.
 """
 
@@ -13,8 +13,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ from clickflow import workspace
 from clickflow.llm import storage
 
 FILE_BYTES = 1 << 30
+PART_BYTES = 32 << 20  # html in one range
+_CELLS = 4096
 LEAST_SHARED_BYTES = 100
 DATE = "1970-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -49,34 +51,66 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def _write(folder: str, file_bytes: int, date: str):
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
         page, firsts = None, {}
         for batch in batches:
-            for page_id, url, html, digest, first in zip(*(batch.column(k) for k in ("page_id", "url", "html", "digest", "first")), strict=True):
+            for part, page_id, url, html, digest, first in zip(*(batch.column(k) for k in ("part", "page_id", "url", "html", "digest", "first")), strict=True):
                 if page_id.as_py() != page:
                     page, firsts = page_id.as_py(), {}
                 if first.is_valid:
                     firsts[digest.as_py()] = first.as_py()
                 else:
-                    yield record(page, url.as_py(), (html.as_py() or "").encode(), firsts.get(digest.as_py()), date)
+                    yield part.as_py(), record(page, url.as_py(), (html.as_py() or "").encode(), firsts.get(digest.as_py()), date)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, source, names, counts, sizes = TaskContext.get().partitionId(), records(batches), [], [], []
-        following = next(source, None)
+        source, names, counts, sizes = records(batches), [], [], []
+        part, following = next(source, (None, None))
+        own, number = part, 0
         while following is not None:
-            names.append(f"pages-{task:06d}-{len(names):04d}.warc.gz")
+            own, number = part, number + 1 if part == own and names else 0
+            names.append(f"pages-{own:06d}-{number:04d}.warc.gz")
             count = size = 0
             with storage.new_file(folder, names[-1]) as out:
-                while following is not None and (not count or size + len(following) <= file_bytes):
+                while part == own and (not count or size + len(following) <= file_bytes):
                     out.write(following)
                     count, size = count + 1, size + len(following)
-                    following = next(source, None)
+                    part, following = next(source, (None, None))
             counts.append(count)
             sizes.append(size)
         yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()), "records": pa.array(counts, pa.int64()), "bytes": pa.array(sizes, pa.int64())})
     return run
 
 
+def range_starts(ids: DataFrame, rows: int) -> list[int]:
+    """First ids of ranges of ``ids(page_id)`` that hold about ``rows`` rows each, from exact counts.
+
+    A histogram of the whole range is refined where a cell holds too many rows, so outliers and gaps do no harm."""
+    low, high = ids.agg(F.min("page_id"), F.max("page_id")).first()
+    starts, open_ranges = [], [] if low is None else [(low, high)]
+    held = rows  # rows since the last start
+    while open_ranges:
+        low, high = open_ranges.pop()
+        width = -(-(high - low + 1) // _CELLS)
+        cell = F.call_function("div", F.col("page_id").cast("decimal(38,0)") - low, F.lit(width).cast("decimal(38,0)")).cast("int")
+        counts = ids.where(F.col("page_id").between(low, high)).groupBy(cell.alias("cell")).count().collect()
+        later = []
+        for number, count in sorted(map(tuple, counts)):
+            start = low + number * width
+            if later or (count > rows and width > 1):
+                later.append((start, min(start + width - 1, high), count))
+            else:
+                if held + count > rows:
+                    starts.append(start)
+                    held = 0
+                held += count
+        # What follows a crowded cell waits until that cell is cut, so that starts come in order.
+        if later:
+            if len(later) > 1:
+                open_ranges.append((later[1][0], high))
+            open_ranges.append(later[0][:2])
+    return starts
+
+
 def write(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, date: str = DATE) -> None:
     """Write a record for every row of ``pages(page_id, url, html)`` into a new ``folder``.
 
@@ -94,7 +128,14 @@ def write(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, date: str
     revisits = (large.join(firsts.checkpoint(), "digest").where("page_id > first").distinct()
                 .select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "first"))
     rows = pages.withColumn("first", F.lit(None).cast("long")).unionByName(revisits)
-    ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("first").desc_nulls_last(), "url", "digest")
+    count, size = pages.agg(F.count("*"), F.sum(F.octet_length("html"))).first()
+    starts = np.array(range_starts(pages.select("page_id"), max(count * PART_BYTES // max(size or 0, PART_BYTES), 1)), np.int64)
+
+    @F.arrow_udf("int")
+    def part(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False), "right"), pa.int32())
+
+    ordered = rows.withColumn("part", part("page_id")).repartition("part").sortWithinPartitions("part", "page_id", F.col("first").desc_nulls_last(), "url", "digest")
     files = ordered.mapInArrow(_write(folder, file_bytes, date), "name string, records long, bytes long").checkpoint()
     storage.commit(folder, files)
 

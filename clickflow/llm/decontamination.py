@@ -130,7 +130,7 @@ class ItemIndex:
 
 
 def with_matches(documents: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """``documents`` and a column ``matches``: the items (``item_id``, ``edits``) that the text contains.
+    """``documents`` and a column ``matches``, which replaces one of that name: the items (``item_id``, ``edits``) that the text contains.
 
     Case and the kind and length of white space do not count; edits count UTF-8 bytes.  Items
     under 20 bytes are too short to tell a copy from chance and are left out, as are null ones.  Every row

@@ -72,7 +72,8 @@ def document_logits(model: recurrent.WindowClassifier, data: np.ndarray, offsets
 
 
 def score(documents: DataFrame, model: recurrent.WindowClassifier, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and ``toxicity`` (0 to 1) for every row; a null or empty text scores 0."""
+    """The columns ``keep`` and ``toxicity`` (0 to 1), which replaces one of that name, for every row; a null or empty text scores 0."""
+    keep = tuple(k for k in keep if k != "toxicity")
     schema = documents.select(*keep).schema.add("toxicity", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -247,3 +247,19 @@ def test_models_train_in_a_task(spark):
     for none in (labels.limit(0), labels.where("quality IS NULL")):
         assert line_quality.score(documents, line_quality.train_on(documents, none)).where("quality > 0.01").count() == 0
         assert toxicity.score(documents, toxicity.train_on(documents, none)).where("toxicity > 0.01").count() == 0
+
+
+def test_stages_keep_extra_columns_whatever_their_names(spark, tmp_path):
+    names = ["n_chars", "row", "removed", "removed_lines", "toxicity", "matches", "place", "component_id", "a.b"]
+    rows = [(i, " ".join(WORDS[20 * i:20 * i + 15]) + ("\nthis is the very same last line" if i < 3 else ""), i, *(f"{c}{i}" for c in names[1:])) for i in range(6)]
+    rows += [(6, None, None, *(None for _ in names[1:])), (7, "", 0, *("" for _ in names[1:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, " + ", ".join(f"`{c}` string" for c in names[1:]))
+    spark.createDataFrame([(0, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(0, " ".join(WORDS[100:112]))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.schema.simpleString() == docs.schema.simpleString()
+        got = {r.doc_id: r for r in left.collect()}
+        assert set(got) == set(range(8)) - ({5} if name == "decontamination" else set())
+        assert all(tuple(r)[3:] == rows[i][3:] for i, r in got.items())
+        assert (got[1].text == rows[1][1]) == (name != "line dedup")

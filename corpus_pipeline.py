@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import workspace
-from clickflow.llm import decontamination, encoding, line_dedup, near_duplicates, packing, queries, toxicity
+from clickflow.llm import decontamination, encoding, extra_columns, line_dedup, near_duplicates, packing, queries, toxicity
 from clickflow.tables import load
 
 SIMILARITY_PERCENT = 80
@@ -18,14 +18,15 @@ SIMILARITY_PERCENT = 80
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, docs, sf_dir), keep=tuple(docs.columns))
-    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).drop("toxicity")
+    held = extra_columns.set_aside(docs)
+    scored = toxicity.score(held, queries.toxicity_model(spark, docs, sf_dir), keep=tuple(held.columns))
+    return extra_columns.restore(scored.where(F.col("toxicity") < toxicity.THRESHOLD), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has."""
-    left = line_dedup.remove_repeated_lines(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = line_dedup.remove_repeated_lines(extra_columns.set_aside(docs))
+    return extra_columns.restore(left, docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are told apart by doc_id and text, as a doc_id can stand for several texts; of equal rows one stays.
     """
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    keyed = extra_columns.set_aside(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), SIMILARITY_PERCENT)
     stays = (groups.select(F.col("doc_id").alias("row"), "component_id").join(keyed.select("row", "doc_id").distinct(), "row")
              .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
-    return keyed.join(stays, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return extra_columns.restore(keyed.join(stays, "row", "left_semi").dropDuplicates(["row"]), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return decontamination.with_matches(docs, load(spark, sf_dir, "benchmark")).where(F.size("matches") == 0).drop("matches")
+    found = decontamination.with_matches(extra_columns.set_aside(docs), load(spark, sf_dir, "benchmark"))
+    return extra_columns.restore(found.where(F.size("matches") == 0), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -121,27 +121,45 @@ RULES = (
 )
 
 
+def base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+
+
 def order_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS,
                 total_rows: int | None = None) -> list[Rule]:
-    """Rules by estimated rejections per second, highest first, from about ``sample_rows`` random rows."""
+    """Rules by estimated rejections per second, highest first, from about ``sample_rows`` random rows.
+
+    Each rule is judged by the documents that would reach it: those that pass the base, less what the rules before it reject."""
     total = total_rows or documents.count()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spent, hits = np.zeros(len(rules)), np.zeros(len(rules), np.int64)
+        spent, patterns = np.zeros(len(rules)), []
         for batch in batches:
-            for _, data, offsets in text_arrays.chunks(batch.column("text")):
-                for i, rule in enumerate(rules):
-                    began = time.thread_time()
-                    hits[i] += rule.rejects(data, offsets).sum()
-                    spent[i] += time.thread_time() - began
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(spent), pa.array(hits)],
-                                         ["rule", "seconds", "rejected"])
+            texts = batch.column("text")
+            for row, data, offsets in text_arrays.chunks(texts):
+                reach = np.flatnonzero(~base_failed(statistics(data, offsets)))
+                if len(reach):
+                    part, pattern = text_arrays.buffers(texts.take(pa.array(reach + row))), np.zeros(len(reach), np.int64)
+                    for i, rule in enumerate(rules):
+                        began = time.thread_time()
+                        pattern |= rule.rejects(*part).astype(np.int64) << i
+                        spent[i] += time.thread_time() - began
+                    patterns.append(pattern)
+        found, counts = np.unique(np.concatenate(patterns or [np.zeros(0, np.int64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array([*range(len(rules)), *[None] * len(found)], pa.int32()), pa.array([*[None] * len(rules), *found], pa.int64()),
+                                          pa.array([*spent, *counts], pa.float64())], ["rule", "rejected_by", "amount"])
 
     sample = documents.select("text").sample(min(1.0, sample_rows / max(total, 1)), seed=1)
-    measured = (sample.mapInArrow(measure, "rule int, seconds double, rejected long").groupBy("rule")
-                .agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect())
-    worth = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in measured}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-worth.get(i, 0.0), i))]
+    measured = (sample.mapInArrow(measure, "rule int, rejected_by long, amount double").groupBy("rule", "rejected_by")
+                .agg(F.sum("amount").alias("amount")).collect())
+    seconds = {r.rule: max(r.amount, 1e-9) for r in measured if r.rule is not None}
+    reaching = {r.rejected_by: r.amount for r in measured if r.rule is None}
+    order: list[int] = []
+    while len(order) < len(rules):
+        worth = {i: sum(n for p, n in reaching.items() if p >> i & 1) / seconds.get(i, 1.0) for i in range(len(rules)) if i not in order}
+        order.append(min(worth, key=lambda i: (-worth[i], i)))
+        reaching = {p: n for p, n in reaching.items() if not p >> order[-1] & 1}
+    return [rules[i] for i in order]
 
 
 def judge(documents: DataFrame, rules: list[Rule] | tuple[Rule, ...] | None = None) -> DataFrame:
@@ -161,8 +179,7 @@ def judge(documents: DataFrame, rules: list[Rule] | tuple[Rule, ...] | None = No
             texts = batch.column("text")
             for row, data, offsets in text_arrays.chunks(texts):
                 found = statistics(data, offsets)
-                failed = (found["n_words"] < MIN_WORDS) | (
-                    100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+                failed = base_failed(found)
                 alive = np.flatnonzero(~failed)
                 for rule in rules:
                     if not len(alive):

@@ -263,3 +263,16 @@ def test_stages_keep_extra_columns_whatever_their_names(spark, tmp_path):
         assert set(got) == set(range(8)) - ({5} if name == "decontamination" else set())
         assert all(tuple(r)[3:] == rows[i][3:] for i, r in got.items())
         assert (got[1].text == rows[1][1]) == (name != "line dedup")
+
+
+def test_rules_are_ordered_by_what_reaches_them(spark):
+    def marked(*marks):
+        return quality_rules.Rule(str(marks), lambda data, offsets: np.array(
+            [any(m in data[a:b].tobytes() for m in marks) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]))
+
+    # The second rule finds more than the third, but nothing that the first leaves; the last one finds only texts that fail the base.
+    rules = (marked(b"#a", b"#b"), marked(b"#a"), marked(b"#c"), marked(b"#d"))
+    marks = ["#a"] * 30 + ["#b"] * 30 + ["#c"] * 10 + [""] * 20
+    documents = frame(spark, [" ".join([*WORDS[:60], m]) for m in marks] + ["short #d"] * 200 + [None])
+    assert quality_rules.order_rules(documents, rules) == [rules[i] for i in (0, 2, 1, 3)]
+    assert quality_rules.order_rules(documents.limit(0), rules) == list(rules)

@@ -41,9 +41,13 @@ def word_rule(verdict: str, word: str) -> UrlRule:
     return UrlRule(word, verdict, rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", tuple(re.findall("[a-z0-9]+", word.lower())))
 
 
-# Advertising, gambling and adult pages carry no text worth training on.
+# Advertising, gambling, adult, pharmacy and spam pages carry no text worth training on.
 UNWANTED = tuple(word_rule("block", w) for w in (
-    "ads", "adserver", "doubleclick", "track", "tracker", "casino", "poker", "betting", "porn", "xxx", "viagra", "escort"))
+    "ads", "adserver", "doubleclick", "track", "tracker",
+    "bet", "bets", "betting", "casino", "jackpot", "lottery", "poker", "slots",
+    "adult", "escort", "nude", "porn", "sex", "xxx",
+    "cialis", "pharmacy", "pills", "viagra",
+    "spam", "torrent", "warez"))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -61,7 +65,7 @@ def _tokens(address: Column) -> Column:
 def index_rules(addresses: DataFrame, rules: tuple[UrlRule, ...]) -> dict[str, list[UrlRule]]:
     """The rules by their rarest token in ``addresses(address)``; ties go to the first token in order."""
     if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MAX_RULES} fit into the plan")
+        raise ValueError(f"{len(rules)} rules; at most {MAX_RULES} fit into the plan, judge_by_table takes any number")
     if any(not r.tokens for r in rules):
         raise ValueError("every rule needs a literal token")
     words = sorted({t for r in rules for t in r.tokens})
@@ -99,3 +103,24 @@ def judge(pages: DataFrame, site_rules: tuple[UrlRule, ...], general_rules: tupl
     general = best_rule(F.col("address"), index_rules(addressed, general_rules))
     return (addressed.withColumn("site", site).select("page_id", "host", "path", F.col("site.name").alias("rule"),
             F.coalesce("site.verdict", general["verdict"], F.lit("allow")).alias("verdict")))
+
+
+def judge_by_table(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``page_id, host, path, rule, verdict`` for every row of ``pages(page_id, url)``, by any number of rules.
+
+    ``rules(name, verdict, pattern, tokens)`` has the fields of ``UrlRule``.  Rules meet URLs in a join on their rarest token, and only the pairs that
+    share it run an expression.  The longest name that fits decides, the last in code point order of several such; without one a
+    page is allowed.  Each distinct address is judged once.  Rules with a null or without a token never fit.
+    """
+    host, path = host_and_path(F.col("url"))
+    split = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path")).withColumn("address", F.concat("host", "path"))
+    words = split.select("address").distinct().select("address", F.explode(_tokens(F.col("address"))).alias("token"))
+    rules = rules.where("name IS NOT NULL AND verdict IS NOT NULL AND pattern IS NOT NULL").select("name", "verdict", "pattern", "tokens").distinct()
+    listed = rules.select("*", F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = words.join(listed.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("urls"))
+    filed = (listed.join(counts, "token", "left").groupBy("name", "verdict", "pattern")
+             .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)).alias("urls"), "token")).alias("rarest")).select("name", "verdict", "pattern", "rarest.token"))
+    best = (words.join(filed, "token").where(F.rlike("address", F.col("pattern"))).groupBy("address")
+            .agg(F.max(F.struct(F.char_length("name").alias("length"), "name", "verdict")).alias("best")))
+    return split.join(best, "address", "left").select(
+        "page_id", "host", "path", F.col("best.name").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))

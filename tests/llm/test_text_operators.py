@@ -276,3 +276,26 @@ def test_rules_are_ordered_by_what_reaches_them(spark):
     documents = frame(spark, [" ".join([*WORDS[:60], m]) for m in marks] + ["short #d"] * 200 + [None])
     assert quality_rules.order_rules(documents, rules) == [rules[i] for i in (0, 2, 1, 3)]
     assert quality_rules.order_rules(documents.limit(0), rules) == list(rules)
+
+
+def test_many_url_rules_equal_every_rule_on_every_url(spark):
+    rng = np.random.default_rng(8)
+    parts = ["a", "b", "shop", "news", "x1", "casino"]
+
+    def some(n):
+        return list(rng.choice(parts, n))
+
+    rules = [url_rules.site_rule(str(rng.choice(["allow", "block"])), ".".join([*some(rng.integers(0, 3)), "com"]) + "/" + "/".join(some(rng.integers(0, 3)))) for _ in range(80)]
+    rules = list({r.name: r for r in [*rules, url_rules.word_rule("block", "casino"), url_rules.word_rule("allow", "shop news")]}.values())
+    urls = [None, "", "no url", *(f"http://{'.'.join([*some(rng.integers(0, 4)), 'com'])}/{'/'.join(some(rng.integers(0, 4)))}?q" for _ in range(300))]
+    pages = spark.createDataFrame([*enumerate(urls), (3, urls[3])], "page_id long, url string")
+    table = spark.createDataFrame([(r.name, r.verdict, r.pattern, list(r.tokens)) for r in rules] + [("none", "block", None, ["com"]), ("bare", "block", ".", [])],
+                                  "name string, verdict string, pattern string, tokens array<string>")
+    got = url_rules.judge_by_table(pages, table).collect()
+    assert len(got) == len(urls) + 1
+    for r in got:
+        fitting = [rule for rule in rules if re.search(rule.pattern.replace(r"\A", "^"), r.host + r.path)]
+        best = max(fitting, key=lambda rule: (len(rule.name), rule.name), default=None)
+        assert (r.rule, r.verdict) == ((best.name, best.verdict) if best else (None, "allow"))
+    few = {r.page_id: r for r in url_rules.judge(pages, tuple(rules), ()).collect()}
+    assert all((few[r.page_id].rule, few[r.page_id].verdict) == (r.rule, r.verdict) for r in got)

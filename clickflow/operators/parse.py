@@ -56,6 +56,16 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
     )
 
 
+def rejected_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """The log lines that ``parse_lines`` drops, with ``keep``, the ``line`` and the ``reason``."""
+    split = lines.select(*keep, "line", weblog.split_fields(F.col("line")).alias("_fields"))
+    fields = F.col("_fields")
+    reason = (F.when(F.coalesce(F.trim("line"), F.lit("")) == "", "blank line")
+              .when(F.size(fields) != 7, F.concat(F.size(fields).cast("string"), F.lit(" fields instead of 7")))
+              .when(weblog.to_long(F.get(fields, 0)).isNull(), "the time is not a whole number"))
+    return split.select(*keep, "line", F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
+
+
 def parse_messages(messages: DataFrame, order: tuple[str, ...] = weblog.WIRE_ORDER,
                    keep: list[str] | None = None) -> DataFrame:
     """Typed events from topic messages: one row per well-formed message.

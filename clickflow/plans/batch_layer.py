@@ -113,6 +113,35 @@ def batch_full_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def erase_visitors(spark: SparkSession, archive_path: str, visitors: list[str], cleaned_path: str, outputs: BatchOutputs) -> None:
+    """Write the archive without the events of ``visitors`` to ``cleaned_path`` and correct the published hours they were in.
+
+    Only product hours with an erased event are counted again; those without any other event are deleted.
+    The old archive stays for its owner to delete once readers have moved to the new one."""
+    archive = archive_source.read_archive(spark, archive_path)
+    erased = F.coalesce(F.col("visitor").isin(*visitors), F.lit(False))
+    archive_sink.write_archive_copy(archive.where(~erased), cleaned_path)
+    touched = archive.where(erased).select(*schemas.SERVING_KEY).distinct()
+    remaining = archive_source.read_archive(spark, cleaned_path).join(touched, schemas.SERVING_KEY, "left_semi")
+    run_id = new_run_id()
+    publish(spark, batch_views(remaining), outputs, run_id)
+    emptied = touched.join(remaining, schemas.SERVING_KEY, "left_anti")
+    for name, schema in ((schemas.BATCH_ACTIVITY, keyed.ACTIVITY_TABLE_SCHEMA), (schemas.BATCH_VISITORS, keyed.VISITORS_TABLE_SCHEMA)):
+        outputs.table(spark, name, schema).delete(emptied, run_id, batch_id=1)
+
+
+def visitor_erasure(spark: SparkSession, tables_dir: str, visitors: tuple[str, ...] = ("v-1", "v-2", "v-3", "v-4", "v-5")) -> DataFrame:
+    """The published batch views after some visitors were erased from the archive."""
+    root = workspace.new_folder(spark, "visitor-erasure")
+    outputs = BatchOutputs(f"{root}/serving")
+    archive_path = tables.table_path(tables_dir, "weblog_archive")
+    run_from_archive(spark, archive_path, outputs)
+    erase_visitors(spark, archive_path, list(visitors), f"{root}/archive", outputs)
+    counts = outputs.table(spark, schemas.BATCH_ACTIVITY, keyed.ACTIVITY_TABLE_SCHEMA).present().drop("run_id", "batch_id")
+    unique = outputs.table(spark, schemas.BATCH_VISITORS, keyed.VISITORS_TABLE_SCHEMA).present().drop("run_id", "batch_id")
+    return counts.join(unique, schemas.SERVING_KEY, "full_outer").select(*BATCH_COLUMNS)
+
+
 def batch_layer_month_shift(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The literal daily form: rows of the six hours before ``as_of`` (not
     floored), buckets replaced by the UTC date one month later."""
@@ -173,3 +202,11 @@ BATCH_LAYER_FROM_FILES_SQL = _views_sql(
      FROM (SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM log_lines)
      WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)"""
 )
+
+VISITOR_ERASURE_SQL = """
+SELECT product, timestamp_hour, count(*) FILTER (WHERE action = 'purchase')::BIGINT AS purchase_count,
+       count(*) FILTER (WHERE action = 'add_to_cart')::BIGINT AS add_to_cart_count,
+       count(*) FILTER (WHERE action = 'page_view')::BIGINT AS page_view_count,
+       count(DISTINCT visitor)::BIGINT AS unique_visitors
+FROM weblog_archive WHERE visitor NOT IN ('v-1', 'v-2', 'v-3', 'v-4', 'v-5') GROUP BY ALL
+"""

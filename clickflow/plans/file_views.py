@@ -10,6 +10,7 @@ from clickflow import schemas, tables, workspace
 from clickflow.operators import activity
 from clickflow.plans import batch_layer
 from clickflow.sinks import archive as archive_sink
+from clickflow.sinks import backfill, repair
 from clickflow.sinks import topic as topic_sink_mod
 from clickflow.sources import archive as archive_source
 from clickflow.sources import master
@@ -27,6 +28,20 @@ def text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past log files loaded into an archive, each content once, and read back."""
+    root = workspace.new_folder(spark, "log-backfill")
+    backfill.load_files(spark, tables.load(spark, tables_dir, "log_lines"), root)
+    return backfill.loaded_events(spark, root).drop("load")
+
+
+def archive_replay_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive written anew without the extra copies that replayed micro-batches left."""
+    path = workspace.new_folder(spark, "replay-repair")
+    archive_sink.write_archive_copy(repair.without_replayed_copies(_archive(spark, tables_dir)), path)
+    return archive_source.read_archive(spark, path)
+
+
 def master_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product and referrer lists as dimension rows, one per stored line."""
     return master.master_rows(tables.load(spark, tables_dir, "product_list"),
@@ -136,3 +151,26 @@ FROM (SELECT f[3] AS action, f[7] AS product,
       WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
 GROUP BY product, timestamp_hour
 """
+
+LOG_BACKFILL_SQL = """
+WITH files AS (
+    SELECT file_name, min(modified_at) AS modified_at, list((line_number, line) ORDER BY line_number, line) AS content
+    FROM log_lines GROUP BY file_name
+), taken AS (SELECT file_name FROM files QUALIFY row_number() OVER (PARTITION BY content ORDER BY modified_at, file_name) = 1)
+SELECT * FROM (""" + TEXT_SCAN_SQL + """) WHERE file_name IN (SELECT file_name FROM taken)
+"""
+
+ARCHIVE_REPLAY_REPAIR_SQL = """
+WITH sized AS (
+    SELECT *, count(*) OVER (PARTITION BY topic, "partition", FromOffset, UntilOffset) AS events,
+           CASE WHEN regexp_full_match(FromOffset, '[+-]?[0-9]+') AND regexp_full_match(UntilOffset, '[+-]?[0-9]+')
+                THEN TRY_CAST(UntilOffset AS HUGEINT) - TRY_CAST(FromOffset AS HUGEINT) END AS span
+    FROM weblog_archive
+), numbered AS (
+    SELECT *, row_number() OVER same AS copy, count(*) OVER same AS copies
+    FROM sized WINDOW same AS (PARTITION BY timestamp_hour, referrer, action, prevPage, page, visitor, product, topic, "partition", FromOffset, UntilOffset)
+)
+SELECT timestamp_hour, referrer, action, prevPage, page, visitor, product, topic, "partition", FromOffset, UntilOffset
+FROM numbered
+WHERE span IS NULL OR span <= 0 OR events <= span OR copy <= ceil(copies / ceil(events / span))
+"""

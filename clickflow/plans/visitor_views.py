@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow import tables
-from clickflow.operators import parse, related, visits
+from clickflow.functions import timefuncs
+from clickflow.operators import forecast, journeys, parse, related, visits
 from clickflow.plans.stream_views import PARSED_SQL
 
 
@@ -28,6 +29,21 @@ def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_products(tables.load(spark, tables_dir, "weblog_archive"))
 
 
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the visitors who viewed it, then put it in the cart, then bought it."""
+    return journeys.purchase_funnel(_events(spark, tables_dir))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors of each first day come back on each later day, by the archive and the topic."""
+    return journeys.visitor_retention(tables.load(spark, tables_dir, "weblog_archive"), _events(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, cut="2026-03-15T00:00:00+00:00") -> DataFrame:
+    """Expected page views and purchases of every product in each of the 24 hours from ``cut`` on."""
+    return forecast.demand_forecast(_events(spark, tables_dir), timefuncs.as_of_ms(cut))
+
+
 # Reference SQL (DuckDB, input tables registered as views by name).
 
 VISITOR_SESSIONS_SQL = """
@@ -76,3 +92,30 @@ SELECT product, row_number() OVER (PARTITION BY product ORDER BY similarity DESC
        related_product, shared_visitors, similarity
 FROM scored QUALIFY rank <= 10
 """
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT *, {'ts': ts_ms, 'topic': topic, 'p': "partition", 'o': "offset"} AS place FROM """ + PARSED_SQL + """),
+viewed AS (SELECT visitor, product, min(place) AS place FROM e WHERE action = 'page_view' GROUP BY ALL),
+carted AS (
+    SELECT e.visitor, e.product, min(e.place) AS place FROM e JOIN viewed v USING (visitor, product)
+    WHERE action = 'add_to_cart' AND e.place > v.place GROUP BY ALL
+), bought AS (
+    SELECT DISTINCT e.visitor, e.product FROM e JOIN carted c USING (visitor, product) WHERE action = 'purchase' AND e.place > c.place
+)
+SELECT product, (SELECT count(*) FROM viewed v WHERE v.product = p.product)::BIGINT AS viewed,
+       (SELECT count(*) FROM carted c WHERE c.product = p.product)::BIGINT AS carted,
+       (SELECT count(*) FROM bought b WHERE b.product = p.product)::BIGINT AS purchased
+FROM (SELECT DISTINCT product FROM e) p
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH days AS (
+    SELECT DISTINCT visitor, CAST(make_timestamp(timestamp_hour * 1000) AS DATE) AS day
+    FROM (SELECT visitor, timestamp_hour FROM weblog_archive UNION ALL SELECT visitor, timestamp_hour FROM """ + PARSED_SQL + """)
+    WHERE timestamp_hour BETWEEN -62135596800000 AND 253402300799999
+), firsts AS (SELECT visitor, min(day) AS cohort_day FROM days GROUP BY visitor),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM firsts GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INTEGER AS days_after, count(*)::BIGINT AS visitors, cohort_size::BIGINT AS cohort_size,
+       count(*) / cohort_size AS retention
+FROM days JOIN firsts USING (visitor) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

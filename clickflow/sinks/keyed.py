@@ -82,6 +82,17 @@ class KeyedTable:
             self.spark.sql(f"ALTER TABLE {self.registered} ADD IF NOT EXISTS {named}")
             self.spark.catalog.refreshTable(self.registered)
 
+    def delete(self, keys: DataFrame, run_id: int, batch_id: int) -> None:
+        """Delete the rows of ``keys``: a version without any values, which ``present`` leaves out.
+
+        Like any other version it can be replayed, and a later one brings a key back."""
+        empty = [F.lit(None).cast(self.schema[c].dataType).alias(c) for c in self.values]
+        self.upsert(keys.select(*self.key, *empty), run_id, batch_id)
+
+    def present(self) -> DataFrame:
+        """``current`` without deleted rows."""
+        return self.current().dropna("all", subset=self.values)
+
     def _newest_list(self) -> tuple[int, dict]:
         """The newest compaction: its folder, and its versions as runs of
         consecutive batch ids ``[run_id, first, last]``."""

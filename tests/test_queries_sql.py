@@ -50,6 +50,11 @@ CASES = [
     (visitor_views.visitor_sessions, visitor_views.VISITOR_SESSIONS_SQL),
     (visitor_views.purchase_attribution, visitor_views.PURCHASE_ATTRIBUTION_SQL),
     (visitor_views.related_products, visitor_views.RELATED_PRODUCTS_SQL),
+    (visitor_views.purchase_funnel, visitor_views.PURCHASE_FUNNEL_SQL),
+    (visitor_views.visitor_retention, visitor_views.VISITOR_RETENTION_SQL),
+    (file_views.log_backfill, file_views.LOG_BACKFILL_SQL),
+    (file_views.archive_replay_repair, file_views.ARCHIVE_REPLAY_REPAIR_SQL),
+    (batch_layer.visitor_erasure, batch_layer.VISITOR_ERASURE_SQL),
     (stream_views.topic_start_offsets, stream_views.TOPIC_START_OFFSETS_SQL),
     (stream_views.speed_layer_live_lag, stream_views.SPEED_LAYER_LIVE_LAG_SQL),
     (stream_views.topic_source, stream_views.TOPIC_SOURCE_SQL),

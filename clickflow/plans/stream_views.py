@@ -18,7 +18,7 @@ from clickflow.sinks import archive as archive_sink
 from clickflow.sinks import keyed
 from clickflow.sources import archive as archive_source
 from clickflow.sources import topic
-from clickflow.streaming import runner, speed_layer, totals
+from clickflow.streaming import carts, runner, speed_layer, totals
 
 
 def _messages_path(tables_dir: str) -> str:
@@ -233,6 +233,12 @@ def idle_summaries(spark: SparkSession, messages: DataFrame) -> DataFrame:
     return windows.merge_summaries(_written_batches(spark, f"{root}/summaries", _SUMMARIES_SCHEMA))
 
 
+def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each visitor has put in the cart and not bought since, from a table updated with every micro-batch."""
+    table = _run_into_table(spark, carts.open_carts(_events(spark, tables_dir)), "open-carts", key=["visitor", "product"])
+    return table.present().select(*carts.CART_SCHEMA.fieldNames())
+
+
 def speed_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The speed layer continuing the archive: final ``stream_activity_by_product``."""
     root = workspace.new_folder(spark, "speed-layer")
@@ -262,6 +268,13 @@ FROM fields
 WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
 """
 
+OPEN_CARTS_SQL = """
+WITH e AS (SELECT *, {'ts': ts_ms, 'topic': topic, 'p': "partition", 'o': "offset"} AS place FROM """ + PARSED_SQL + """),
+bought AS (SELECT visitor, product, max(place) AS last FROM e WHERE action = 'purchase' GROUP BY ALL)
+SELECT visitor, product, count(*)::BIGINT AS additions, max(ts_ms) AS last_added_ms
+FROM e LEFT JOIN bought USING (visitor, product) WHERE action = 'add_to_cart' AND (last IS NULL OR place > last) GROUP BY ALL
+"""
+
 TOPIC_SOURCE_SQL = """
 SELECT "key", topic, "partition", "offset", "timestamp", timestampType, try(decode(value)) AS line
 FROM weblog_messages

@@ -65,6 +65,7 @@ CASES = [
     (stream_views.running_totals_unbounded, stream_views.RUNNING_TOTALS_UNBOUNDED_SQL),
     (stream_views.state_snapshot, stream_views.STATE_SNAPSHOT_SQL),
     (stream_views.under_exposed, stream_views.UNDER_EXPOSED_SQL),
+    (stream_views.open_carts, stream_views.OPEN_CARTS_SQL),
     (stream_views.idle_state_expiry, stream_views.IDLE_STATE_EXPIRY_SQL),
     (stream_views.speed_layer_job, stream_views.SPEED_LAYER_SQL),
 ]

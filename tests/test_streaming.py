@@ -12,7 +12,7 @@ from clickflow.plans import stream_views
 from clickflow.sinks import archive as archive_sink
 from clickflow.sinks import keyed
 from clickflow.sources import topic
-from clickflow.streaming import runner, speed_layer, totals
+from clickflow.streaming import carts, runner, speed_layer, totals
 
 from .helpers import rows
 
@@ -208,3 +208,22 @@ def test_old_log_file_is_read_once(spark, tmp_path):
     drop("new", 0)
     drop("eight-days-older", 8)
     assert sorted(r.file_name for r in spark.read.parquet(out).collect()) == ["eight-days-older", "new"]
+
+
+def test_carts_follow_late_purchases_over_restarts(spark):
+    """Made-up events: each batch is (time, visitor, action), all of one product."""
+    root = workspace.new_folder(spark, "carts")
+    table = keyed.KeyedTable(spark, f"{root}/table", ["visitor", "product"], carts.CART_SCHEMA)
+    batches = [
+        ([(1, "a", "add_to_cart"), (5, "a", "add_to_cart"), (3, "b", "add_to_cart"), (4, "b", "page_view")], {"a": (2, 5), "b": (1, 3)}),
+        ([(3, "a", "purchase"), (9, "b", "purchase"), (9, "c", "Purchase")], {"a": (1, 5)}),
+        ([(2, "a", "add_to_cart"), (5, "a", "add_to_cart"), (12, "b", "add_to_cart"), (11, "b", "purchase")], {"a": (2, 5), "b": (1, 12)}),
+        ([(7, "a", "purchase"), (6, "a", "purchase")], {"b": (1, 12)}),
+    ]
+    schema = "ts_ms long, visitor string, action string, product string, topic string, partition int, offset long"
+    for n, (events, expected) in enumerate(batches):
+        rows_ = [(ts, visitor, action, "p", "t", 0, 10 * n + i) for i, (ts, visitor, action) in enumerate(events)]
+        spark.createDataFrame(rows_, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/in")
+        runner.finish(totals.start_totals(carts.open_carts(stream), table, f"{root}/ck"))
+        assert {r.visitor: (r.additions, r.last_added_ms) for r in table.present().collect()} == expected

@@ -17,9 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow import workspace
+
 BLOCK_VISITS = 1 << 20
 _CELLS = 1 << 24  # size of the tables that are multiplied at once
 _PRODUCTS = 2048
+BROADCAST_PAIRS = 1_000_000
+TASK_MATCHES = 2_000_000
 
 
 def _shared(visits: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -58,20 +62,51 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _shared(pa.Table.from_batches(held))
 
 
-def related_products(events: DataFrame, top: int = 10) -> DataFrame:
-    """For every product, the ``top`` others whose visitors overlap most with
-    its own, by shared visitors over visitors of either; ties by name.
+def _visits(events: DataFrame) -> DataFrame:
+    return events.select("visitor", "product").where("visitor IS NOT NULL AND product IS NOT NULL").distinct()
+
+
+def _overlaps(visits: DataFrame) -> DataFrame:
+    """All pairs of products with common visitors, both ways round, with ``shared_visitors`` and the visitors of ``either``.
 
     Made for catalogues of up to some ten thousand products: work grows with visits
     times products, not with the square of a visitor's products."""
-    visits = events.select("visitor", "product").where("visitor IS NOT NULL AND product IS NOT NULL").distinct()
     sizes = visits.groupBy("product").agg(F.count(F.lit(1)).alias("visitors"))
     by_visitor = visits.repartition("visitor").sortWithinPartitions("visitor")
     shared = (by_visitor.mapInArrow(_count_blocks, "product string, related_product string, shared long")
               .groupBy("product", "related_product").agg(F.sum("shared").alias("shared_visitors")))
     others = sizes.select(F.col("product").alias("related_product"), F.col("visitors").alias("related_visitors"))
-    scored = shared.join(sizes, "product").join(others, "related_product").withColumn(
-        "similarity", F.col("shared_visitors") / (F.col("visitors") + F.col("related_visitors") - F.col("shared_visitors")))
+    return shared.join(sizes, "product").join(others, "related_product").select(
+        "product", "related_product", "shared_visitors", (F.col("visitors") + F.col("related_visitors") - F.col("shared_visitors")).alias("either"))
+
+
+def related_products(events: DataFrame, top: int = 10) -> DataFrame:
+    """For every product, the ``top`` others whose visitors overlap most with
+    its own, by shared visitors over visitors of either; ties by name."""
+    scored = _overlaps(_visits(events)).withColumn("similarity", F.col("shared_visitors") / F.col("either"))
     best_first = Window.partitionBy("product").orderBy(F.desc("similarity"), "related_product")
     return (scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
             .select("product", "rank", "related_product", "shared_visitors", "similarity"))
+
+
+def recommendations(events: DataFrame, top: int = 10, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
+    """For every visitor, the ``top`` products not seen yet that match those seen best, ties by name.
+
+    Two products match by the millionths of their visitors that they share, and a product's score adds up its matches with
+    all products that the visitor has seen.  Up to ``broadcast_pairs`` pairs of products go to all
+    tasks, so that each visitor's scores are added up where the visits are; beyond that they are joined by a shuffle."""
+    workspace.ensure_context_checkpoint_dir(events.sparkSession)
+    visits = _visits(events).checkpoint()
+    match = F.expr("1000000 * shared_visitors div either")
+    pairs = _overlaps(visits).select("product", "related_product", match.alias("match")).where("match > 0").checkpoint()
+    # A product seen is marked by a pair with itself.
+    seen = visits.select("product").distinct().select("product", F.col("product").alias("related_product"), F.lit(None).cast("long").alias("match"))
+    matches, n_pairs = pairs.unionByName(seen), pairs.count()
+    if n_pairs <= broadcast_pairs:
+        matches = F.broadcast(matches)
+    # Every visit meets all matches of its product, so small visits make large tasks unless their number is set.
+    tasks = visits.count() * n_pairs // max(seen.count(), 1) // TASK_MATCHES + 1
+    scored = (visits.repartition(tasks, "visitor").join(matches, "product").groupBy("visitor", F.col("related_product").alias("product"))
+              .agg(F.sum("match").alias("score"), F.count_if(F.col("match").isNull()).alias("seen")).where("seen = 0"))
+    best_first = Window.partitionBy("visitor").orderBy(F.desc("score"), "product")
+    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select("visitor", "rank", "product", "score")

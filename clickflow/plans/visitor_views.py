@@ -29,6 +29,11 @@ def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_products(tables.load(spark, tables_dir, "weblog_archive"))
 
 
+def visitor_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that each visitor has not seen yet and that best match those seen."""
+    return related.recommendations(tables.load(spark, tables_dir, "weblog_archive"))
+
+
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, the visitors who viewed it, then put it in the cart, then bought it."""
     return journeys.purchase_funnel(_events(spark, tables_dir))
@@ -119,3 +124,16 @@ SELECT cohort_day, (day - cohort_day)::INTEGER AS days_after, count(*)::BIGINT A
        count(*) / cohort_size AS retention
 FROM days JOIN firsts USING (visitor) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day, cohort_size
 """
+
+VISITOR_RECOMMENDATIONS_SQL = """
+WITH v AS (SELECT DISTINCT product, visitor FROM weblog_archive),
+n AS (SELECT product, count(*) AS visitors FROM v GROUP BY product),
+shared AS (
+    SELECT a.product AS seen, b.product, count(*) AS visitors FROM v a JOIN v b ON a.visitor = b.visitor AND a.product <> b.product GROUP BY ALL
+), matches AS (
+    SELECT seen, s.product, 1000000 * s.visitors // (a.visitors + b.visitors - s.visitors) AS match
+    FROM shared s JOIN n a ON a.product = seen JOIN n b ON b.product = s.product
+), scores AS (SELECT visitor, m.product, sum(match)::BIGINT AS score FROM v JOIN matches m ON m.seen = v.product GROUP BY ALL)
+SELECT visitor, row_number() OVER (PARTITION BY visitor ORDER BY score DESC, product)::INTEGER AS rank, product, score
+FROM scores ANTI JOIN v USING (visitor, product) WHERE score > 0 QUALIFY rank <= 10
+"""

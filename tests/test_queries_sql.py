@@ -50,6 +50,7 @@ CASES = [
     (visitor_views.visitor_sessions, visitor_views.VISITOR_SESSIONS_SQL),
     (visitor_views.purchase_attribution, visitor_views.PURCHASE_ATTRIBUTION_SQL),
     (visitor_views.related_products, visitor_views.RELATED_PRODUCTS_SQL),
+    (visitor_views.visitor_recommendations, visitor_views.VISITOR_RECOMMENDATIONS_SQL),
     (visitor_views.purchase_funnel, visitor_views.PURCHASE_FUNNEL_SQL),
     (visitor_views.visitor_retention, visitor_views.VISITOR_RETENTION_SQL),
     (file_views.log_backfill, file_views.LOG_BACKFILL_SQL),

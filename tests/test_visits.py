@@ -85,3 +85,20 @@ def test_related_products_match_all_pairs(spark):
         expected |= {(a, i + 1, b, len(of[a] & of[b]), -s) for i, (s, b) in enumerate(best)}
     assert {tuple(r) for r in related.related_products(frame).collect()} == expected
     assert related.related_products(frame.limit(0)).collect() == []
+
+
+def test_recommendations_match_all_sums(spark):
+    seen = _seen()
+    frame = spark.createDataFrame([*seen, *list(seen)[:99]], "visitor string, product string").repartition(3)
+    of, by = defaultdict(set), defaultdict(set)
+    for visitor, product in seen:
+        of[product].add(visitor)
+        by[visitor].add(product)
+    expected = set()
+    for visitor, known in by.items():
+        scores = {p: sum(1_000_000 * len(of[p] & of[q]) // len(of[p] | of[q]) for q in known) for p in of if p not in known}
+        best = sorted((-s, p) for p, s in scores.items() if s)[:10]
+        expected |= {(visitor, i + 1, p, -s) for i, (s, p) in enumerate(best)}
+    for pairs in (10**6, 0):
+        assert {tuple(r) for r in related.recommendations(frame, broadcast_pairs=pairs).collect()} == expected
+    assert related.recommendations(frame.limit(0)).collect() == []

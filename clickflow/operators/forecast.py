@@ -25,9 +25,10 @@ def demand_forecast(events: DataFrame, cut_ms: int, days: int = 7) -> DataFrame:
 
     counters = {"views": "page_view_count", "purchases": "purchase_count"}
     means = hourly.groupBy("product").agg(*((total(c) / days).alias(n) for n, c in counters.items()))
-    sums = hourly.where(recent).groupBy("hour").agg(*(F.sum(c).alias(f"{n}_then") for n, c in counters.items()))
-    # 24 rows at most, whatever the number of events.
-    day = Window.partitionBy(F.lit(0))
+    # Not filtered, so that both sums share one pass over the events; older events have no hour and meet no row below.
+    sums = hourly.groupBy("hour").agg(*(F.sum(c).alias(f"{n}_then") for n, c in counters.items()))
+    # 25 rows at most, whatever the number of events.
+    day = Window.partitionBy(recent)
     share = sums.select("*", *(F.sum(f"{n}_then").over(day).alias(f"{n}_all") for n in counters))
     hours = means.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))))
     expected = {n: F.coalesce(F.col(n) * F.try_divide(f"{n}_then", f"{n}_all"), F.lit(0.0)) for n in counters}

@@ -7,6 +7,7 @@ that wrote it.  Current rows are resolved by last write wins per key.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +84,15 @@ def _target_schema(target: str):
     return keyed.VISITORS_TABLE_SCHEMA if target == schemas.BATCH_VISITORS else keyed.ACTIVITY_TABLE_SCHEMA
 
 
-def _versions_in_order(writes: DataFrame, parts: int) -> list[list[tuple[int, int]]]:
-    """The versions of a write history in order, cut into ``parts`` stretches.
+def _stretches(writes: DataFrame, parts: int) -> list[tuple[tuple[int, int], tuple[int, int]]]:
+    """The first and last version of each of ``parts`` stretches of a write history, in order.
 
-    One small row per write; the table gets a folder for each of them anyway."""
-    versions = sorted(tuple(r) for r in writes.select("run_id", "batch_id").distinct().collect())
-    size = -(-len(versions) // parts)
-    return [versions[i:i + size] for i in range(0, len(versions), size or 1)]
+    The driver sorts the versions alone, as two columns of numbers."""
+    run, batch = (c.to_numpy() for c in writes.select("run_id", "batch_id").distinct().toArrow().columns)
+    order = np.lexsort((batch, run))
+    size = -(-len(order) // parts) or 1
+    ends = [(order[i], order[min(i + size, len(order)) - 1]) for i in range(0, len(order), size)]
+    return [((int(run[a]), int(batch[a])), (int(run[b]), int(batch[b]))) for a, b in ends]
 
 
 def replay_writes(table: keyed.KeyedTable, writes: DataFrame, parts: int = 3, compact: bool = False) -> None:
@@ -100,11 +103,11 @@ def replay_writes(table: keyed.KeyedTable, writes: DataFrame, parts: int = 3, co
     changes nothing.  With ``compact`` the table is compacted after every stretch but the last, while
     writes still follow."""
     version, repeated = F.struct("run_id", "batch_id"), None
-    stretches = _versions_in_order(writes, parts)
+    stretches = _stretches(writes, parts)
     for stretch in stretches:
-        first, last = (F.struct(F.lit(r).cast("bigint").alias("run_id"), F.lit(b).cast("bigint").alias("batch_id")) for r, b in (repeated or stretch[0], stretch[-1]))
+        first, last = (F.struct(F.lit(r).cast("bigint").alias("run_id"), F.lit(b).cast("bigint").alias("batch_id")) for r, b in (repeated or stretch[0], stretch[1]))
         table.upsert(writes.where(version.between(first, last)))
-        repeated = stretch[-1]
+        repeated = stretch[1]
         if compact and stretch is not stretches[-1]:
             table.compact()
             table.delete_merged()

@@ -127,3 +127,19 @@ def test_writes_apply_in_order_and_repeats_change_nothing(spark):
         before = t.current().collect()
         serving_views.replay_writes(t, writes.where("run_id = 2"))
         assert sorted(t.current().collect()) == sorted(before)
+
+
+def test_a_history_of_many_versions_is_one_folder_and_replaces_repeated_versions(spark):
+    schema = "product string, timestamp_hour bigint, purchase_count bigint, add_to_cart_count bigint, page_view_count bigint, run_id bigint, batch_id bigint"
+    t = _table(spark)
+    t.upsert(_rows(spark, ("A", H0, 7, 0, 0)), run_id=0, batch_id=4)
+    # Every other batch id, so that no two versions follow on each other.
+    t.upsert(spark.createDataFrame([(p, H0, b, 0, 0, 0, b) for b in range(0, 400, 2) for p in ("A", f"B{b}")], schema))
+    fs, folder = workspace.hadoop_fs(spark, t.path)
+    assert sum(s.isDirectory() for s in fs.listStatus(folder)) == 2 and t.history().count() == 400
+    t.upsert(_rows(spark, ("A", H0, 9, 0, 0)), run_id=0, batch_id=398)
+    assert t.history().count() == 399 and _current(t)[("A", H0)] == (9, 0, 398)
+    before = _current(t)
+    t.compact()
+    t.upsert(spark.createDataFrame([("A", H0, 9, 0, 0, 0, 398), ("C", H0, 1, 0, 0, 0, 399)], schema))
+    assert t.delete_merged() == 3 and _current(t) == before | {("C", H0): (1, 0, 399)}

@@ -52,6 +52,7 @@ def create_serving_tables(spark: SparkSession, namespace: str) -> dict[str, str]
             "('primary_key' = 'product,timestamp_hour', 'clustering_order' = 'timestamp_hour DESC')"
         )
         table = keyed_table(spark, namespace, name)
+        table.declare_bulk()
         paths[name] = table.path
         _create_current_view(spark, namespace, name, table)
     return paths
@@ -63,7 +64,7 @@ def _create_current_view(spark: SparkSession, namespace: str, name: str, table:
     written = ", ".join(_ident(c) for c in ["run_id", "batch_id", *table.values])
     values = ", ".join(f"_last.{_ident(c)}" for c in table.values)
     source = f"SELECT {key}, {written} FROM {_ident(namespace)}.{_ident(name)}"
-    if folder := table.compacted_folder():
+    for folder in filter(None, [table.bulk_path, table.compacted_folder()]):
         source += f" UNION ALL SELECT {key}, {written} FROM parquet.`{folder}`"
     spark.sql(
         f"CREATE OR REPLACE VIEW {_ident(namespace)}.{_ident(name + '_current')} AS SELECT {key}, {values} FROM "

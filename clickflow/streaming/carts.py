@@ -1,22 +1,16 @@
 """What lies in each visitor's cart, kept up to date by a stream.
 
-For each visitor and product the state holds the last purchase and the additions after it.  A
-purchase drops the additions before it, so the state holds what is in the
-carts now, not their history.  Events are compared by their own order and not by arrival: a late
-purchase still takes out what was added before it, and a late addition from before
-a purchase is not put in.
+For each visitor and product the state holds the last purchase and all additions.  Events are compared by their own
+order and not by arrival: a late purchase still takes out what was added before it, and a late addition
+from before a purchase is not put in.  It is a plain aggregate, so Spark updates all carts of a
+micro-batch without a call for each; the state grows with the additions of the whole stream.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions import scores
 
@@ -26,28 +20,13 @@ CART_SCHEMA = T.StructType([
     T.StructField("additions", T.LongType()), T.StructField("last_added_ms", T.LongType())])
 
 
-def _update(key: tuple[str, str], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply new events of one visitor and product; emits the cart row, without values once nothing is left."""
-    bought, added = json.loads(state.get[0]) if state.exists else (None, [])
-    for batch in events:
-        for action, *place in zip(batch["action"], *(batch[c].tolist() for c in _ORDER), strict=True):
-            if bought is not None and place < bought:
-                continue
-            if action == scores.PURCHASE:
-                bought = place
-            else:
-                added.append(place)
-        # Once a batch, so that many purchases do not go through the additions each time.
-        added = [a for a in added if bought is None or a > bought]
-    state.update((json.dumps([bought, added]),))
-    yield pd.DataFrame({
-        "visitor": [key[0]], "product": [key[1]], "additions": pd.array([len(added) or None], "Int64"),
-        "last_added_ms": pd.array([max(added)[0] if added else None], "Int64")})
-
-
 def open_carts(events: DataFrame) -> DataFrame:
     """After each micro-batch, the new cart row of every visitor and product it concerned: ``additions`` since the last purchase
     and the time of the newest, both null if the product is no longer in the cart."""
-    steps = events.where(F.col("action").isin(scores.ADD_TO_CART, scores.PURCHASE)).select("visitor", "product", "action", *_ORDER)
-    return steps.groupBy("visitor", "product").applyInPandasWithState(
-        _update, CART_SCHEMA, "cart string", "update", GroupStateTimeout.NoTimeout)
+    place = F.struct(*_ORDER)
+    carts = events.where(F.col("action").isin(scores.ADD_TO_CART, scores.PURCHASE)).groupBy("visitor", "product").agg(
+        F.max(F.when(F.col("action") == scores.PURCHASE, place)).alias("bought"),
+        F.collect_list(F.when(F.col("action") == scores.ADD_TO_CART, place)).alias("added"))
+    left = F.filter("added", lambda a: F.col("bought").isNull() | (a > F.col("bought")))
+    return carts.select("visitor", "product", left.alias("left")).select(
+        "visitor", "product", F.nullif(F.size("left"), F.lit(0)).cast("bigint").alias("additions"), F.array_max("left.ts_ms").alias("last_added_ms"))

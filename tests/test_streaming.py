@@ -227,3 +227,19 @@ def test_carts_follow_late_purchases_over_restarts(spark):
         stream = spark.readStream.schema(schema).parquet(f"{root}/in")
         runner.finish(totals.start_totals(carts.open_carts(stream), table, f"{root}/ck"))
         assert {r.visitor: (r.additions, r.last_added_ms) for r in table.present().collect()} == expected
+
+
+def test_carts_are_a_plain_aggregate_of_events(spark):
+    # Made-up events: a purchase takes out the addition before it, whatever their order.
+    events = spark.createDataFrame(
+        [("v", "A", "add_to_cart", 3, "t", 0, 3), ("v", "A", "purchase", 2, "t", 0, 2), ("v", "A", "add_to_cart", 1, "t", 0, 1),
+         ("v", "B", "add_to_cart", 1, "t", 0, 4), ("v", "B", "purchase", 5, "t", 0, 5), ("w", "B", "page_view", 6, "t", 0, 6)],
+        "visitor string, product string, action string, ts_ms long, topic string, partition int, offset long")
+    assert sorted(tuple(r) for r in carts.open_carts(events).collect()) == [("v", "A", 1, 3), ("v", "B", None, None)]
+
+
+def test_local_checkpoints_are_written_without_shell_commands(spark):
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    with runner._quick_local_checkpoints(spark, workspace.new_folder(spark, "ck")):
+        assert spark.conf.get(setting).endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(setting, None) is None

@@ -102,3 +102,17 @@ def test_unknown_products_compare_exactly(spark):
     assert got == {"acme,tea": 1, "Acme,Tea ": 1}
     known = {r.referrer: (r.page_view_count, r.known) for r in archive_views.referrer_activity(spark, folder).collect()}
     assert known == {"Direct": (4, True)}
+
+
+def test_sql_sees_a_history_of_many_versions_without_a_partition_for_each(spark):
+    catalog.reset_namespace(spark, "history_test", f"{workspace.new_folder(spark, 'history')}/db")
+    catalog.create_serving_tables(spark, "history_test")
+    name = "batch_visitors_by_product"
+    assert spark.table(f"history_test.{name}_current").count() == 0
+    table = catalog.keyed_table(spark, "history_test", name)
+    schema = "product string, timestamp_hour bigint, unique_visitors bigint, run_id bigint, batch_id bigint"
+    table.upsert(spark.createDataFrame([("A", H0, b, 0, b) for b in range(9)] + [("B", H0, 1, 0, 3)], schema))
+    assert {tuple(r) for r in spark.sql(f"SELECT * FROM history_test.{name}_current").collect()} == {("A", H0, 8), ("B", H0, 1)}
+    assert spark.sql(f"SHOW PARTITIONS history_test.{name}").count() == 0
+    catalog.reset_namespace(spark, "history_test")
+    assert not workspace.path_exists(spark, table.path)

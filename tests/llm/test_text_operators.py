@@ -1,6 +1,7 @@
 """Operators on texts against plain recounts.  All texts are made up for the tests."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -183,6 +184,20 @@ def test_a_line_of_ten_words_goes_after_one_of_nine(spark):
     assert {r.doc_id for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()} == {0, 2, 3, 4}
 
 
+def test_line_dedup_keeps_no_exchanged_data_on_disk(spark):
+    def exchanged():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files))
+
+    before = exchanged()
+    line_dedup.remove_repeated_lines(frame(spark, [" ".join(WORDS[i:i + 50]) for i in range(20)] * 2))
+    for _ in range(100):  # files are deleted in the background
+        if exchanged() <= before:
+            break
+        time.sleep(0.1)
+    assert exchanged() <= before
+
+
 def test_url_rules(spark):
     rules = tuple(url_rules.site_rule(v, s) for v, s in (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/a")))
     urls = {None: ("", "", None, "allow"), "no url": ("", "", None, "allow"), "http://A.COM": ("a.com", "", None, "allow"),

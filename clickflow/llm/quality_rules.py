@@ -141,9 +141,13 @@ def order_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_ro
                 if len(reach):
                     part, pattern = text_arrays.buffers(texts.take(pa.array(reach + row))), np.zeros(len(reach), np.int64)
                     for i, rule in enumerate(rules):
-                        began = time.thread_time()
-                        pattern |= rule.rejects(*part).astype(np.int64) << i
-                        spent[i] += time.thread_time() - began
+                        taken = []
+                        for _ in range(3):  # the shortest time is free of what only a first call costs
+                            began = time.thread_time()
+                            rejected = rule.rejects(*part)
+                            taken.append(time.thread_time() - began)
+                        pattern |= rejected.astype(np.int64) << i
+                        spent[i] += min(taken)
                     patterns.append(pattern)
         found, counts = np.unique(np.concatenate(patterns or [np.zeros(0, np.int64)]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array([*range(len(rules)), *[None] * len(found)], pa.int32()), pa.array([*[None] * len(rules), *found], pa.int64()),

@@ -184,6 +184,16 @@ def test_a_line_of_ten_words_goes_after_one_of_nine(spark):
     assert {r.doc_id for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()} == {0, 2, 3, 4}
 
 
+def test_texts_are_split_once_for_all_their_wanted_lines(spark):
+    documents = frame(spark, ["a b\nc d\ne f"]).withColumn("row", F.col("doc_id"))
+    lines = documents.select(F.explode(F.array(F.lit(0), F.lit(2))).alias("at"), "doc_id", "row").select(
+        F.col("at").alias("line_id"), F.struct("doc_id", "row", "at").alias("place"))
+    found = line_dedup._with_words(documents, lines)
+    assert sorted((r.line_id, r.words) for r in found.collect()) == [(0, ["a", "b"]), (2, ["e", "f"])]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "replace(text" not in plan[:plan.index("Generate explode(wanted")]
+
+
 def test_line_dedup_keeps_no_exchanged_data_on_disk(spark):
     def exchanged():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")

@@ -9,7 +9,7 @@ at most once per block of visitors, however busy they are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from clickflow import workspace
 BLOCK_VISITS = 1 << 20
 _CELLS = 1 << 24  # size of the tables that are multiplied at once
 _PRODUCTS = 2048
+_SCORES = 1 << 22  # matches that are added up at once
 BROADCAST_PAIRS = 1_000_000
 TASK_MATCHES = 2_000_000
 
@@ -45,7 +46,7 @@ def _shared(visits: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([names.take(pa.array(a + first)), names.take(pa.array(b)), pa.array(n)], ["product", "related_product", "shared"])
 
 
-def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Cut sorted visits into blocks of whole visitors."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -56,10 +57,50 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         visitor = block.column("visitor")
         last = pc.index(visitor, visitor[-1]).as_py()
         if last:
-            yield from _shared(block.slice(0, last))
+            yield block.slice(0, last)
         held = block.slice(last).combine_chunks().to_batches()
     if sum(map(len, held)):
-        yield from _shared(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        yield from _shared(block)
+
+
+def _best_unseen(pairs: pa.Table, top: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from sorted visits to each visitor's best products not seen, by the matches in ``pairs``."""
+    names = pc.unique(pairs.column("product"))
+    names = names.take(pc.sort_indices(names))
+    n, places = len(names), [pc.index_in(pairs.column(c), names).to_numpy() for c in ("product", "related_product")]
+    match = pairs.column("match").to_numpy()
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = np.zeros((n, n), np.int64)
+        matches[tuple(places)] = match
+        by_name = np.arange(n)[::-1]  # of equal scores the first name is best
+        for block in _blocks(batches):
+            block = block.filter(pc.is_in(block.column("product"), names))
+            product = pc.index_in(block.column("product"), names).to_numpy()
+            visitors = pc.unique(block.column("visitor"))
+            visitor = pc.index_in(block.column("visitor"), visitors).to_numpy()
+            first = np.searchsorted(visitor, np.arange(len(visitors) + 1))
+            start = 0
+            while start < len(visitors):
+                stop = max(np.searchsorted(first, first[start] + _SCORES // n, "right") - 1, start + 1)
+                some = slice(first[start], first[stop])
+                scores = np.add.reduceat(matches[product[some]], first[start:stop] - first[start], axis=0)
+                scores[visitor[some] - start, product[some]] = 0
+                keys = np.partition(scores * n + by_name, max(n - top, 0), axis=1)[:, max(n - top, 0):]
+                keys = np.sort(keys, axis=1)[:, ::-1]
+                row, rank = np.nonzero(keys >= n)
+                score, place = np.divmod(keys[row, rank], n)
+                yield pa.RecordBatch.from_arrays(
+                    [visitors.take(pa.array(row + start)), pa.array((rank + 1).astype(np.int32)), names.take(pa.array(n - 1 - place)), pa.array(score)],
+                    ["visitor", "rank", "product", "score"])
+                start = stop
+
+    return best
 
 
 def _visits(events: DataFrame) -> DataFrame:
@@ -94,14 +135,18 @@ def recommendations(events: DataFrame, top: int = 10, broadcast_pairs: int = BRO
 
     Two products match by the millionths of their visitors that they share, and a product's score adds up its matches with
     all products that the visitor has seen.  Up to ``broadcast_pairs`` pairs of products go to all
-    tasks, so that each visitor's scores are added up where the visits are; beyond that they are joined by a shuffle."""
-    workspace.ensure_context_checkpoint_dir(events.sparkSession)
-    visits = _visits(events).checkpoint()
+    tasks, so that each visitor's scores are added up where the visits are: as rows of a table of all matches
+    for up to some thousand products, else by a join.  Beyond that they are joined by a shuffle."""
+    visits = workspace.stored(_visits(events), "visits")
     match = F.expr("1000000 * shared_visitors div either")
-    pairs = _overlaps(visits).select("product", "related_product", match.alias("match")).where("match > 0").checkpoint()
+    pairs = workspace.stored(_overlaps(visits).select("product", "related_product", match.alias("match")).where("match > 0"), "product-pairs")
+    n_pairs, products = pairs.count(), pairs.select("product").distinct().count()
+    if 0 < n_pairs <= broadcast_pairs and products <= _PRODUCTS:
+        return visits.repartition("visitor").sortWithinPartitions("visitor").mapInArrow(
+            _best_unseen(pairs.toArrow(), top), "visitor string, rank int, product string, score long")
     # A product seen is marked by a pair with itself.
     seen = visits.select("product").distinct().select("product", F.col("product").alias("related_product"), F.lit(None).cast("long").alias("match"))
-    matches, n_pairs = pairs.unionByName(seen), pairs.count()
+    matches = pairs.unionByName(seen)
     if n_pairs <= broadcast_pairs:
         matches = F.broadcast(matches)
     # Every visit meets all matches of its product, so small visits make large tasks unless their number is set.

@@ -102,3 +102,15 @@ def test_recommendations_match_all_sums(spark):
     for pairs in (10**6, 0):
         assert {tuple(r) for r in related.recommendations(frame, broadcast_pairs=pairs).collect()} == expected
     assert related.recommendations(frame.limit(0)).collect() == []
+
+
+def test_recommendations_add_up_matches_without_a_row_for_each(spark, monkeypatch):
+    frame = spark.createDataFrame([*_seen()], "visitor string, product string").repartition(3)
+    by_table = related.recommendations(frame)
+    assert "Join" not in by_table._jdf.queryExecution().toString()
+    monkeypatch.setattr(related, "_SCORES", 1)  # one visitor at a time
+    assert sorted(related.recommendations(frame).collect()) == sorted(by_table.collect())
+    monkeypatch.setattr(related, "_PRODUCTS", 1)  # too many products for a table
+    joined = related.recommendations(frame)
+    assert "Join" in joined._jdf.queryExecution().toString()
+    assert sorted(joined.collect()) == sorted(by_table.collect())

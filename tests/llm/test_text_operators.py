@@ -292,8 +292,14 @@ def test_stages_keep_extra_columns_whatever_their_names(spark, tmp_path):
 
 def test_rules_are_ordered_by_what_reaches_them(spark):
     def marked(*marks):
-        return quality_rules.Rule(str(marks), lambda data, offsets: np.array(
-            [any(m in data[a:b].tobytes() for m in marks) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]))
+        def rejects(data, offsets):
+            until = time.thread_time() + 0.01  # all rules take equally long, so that only what they find orders them
+            found = np.array([any(m in data[a:b].tobytes() for m in marks) for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+            while time.thread_time() < until:
+                pass
+            return found
+
+        return quality_rules.Rule(str(marks), rejects)
 
     # The second rule finds more than the third, but nothing that the first leaves; the last one finds only texts that fail the base.
     rules = (marked(b"#a", b"#b"), marked(b"#a"), marked(b"#c"), marked(b"#d"))
